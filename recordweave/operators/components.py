@@ -29,21 +29,22 @@ def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
             .distinct())
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame, max_key_rows: int | None = None) -> DataFrame:
     """Connect every larger neighbour of each vertex to the smallest vertex of its neighbourhood."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     smallest = both.groupBy("u").agg(
         F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("deg"))
     larger = both.filter(F.col("v") > F.col("u"))
-    rewired = join_per_key(larger, smallest, ["u"], "deg")
-    return _oriented(rewired, "v", "m")
+    rewired = join_per_key(larger, smallest, ["u"], "deg", max_key_rows=max_key_rows)
+    # v > u >= m, so every rewired edge is already oriented; repeats are removed by the small star.
+    return rewired.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
-def small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, max_key_rows: int | None = None) -> DataFrame:
     """Connect each vertex and its smaller neighbours to the smallest of those neighbours."""
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("deg"))
-    rewired = join_per_key(edges, smallest, ["hi"], "deg")
+    rewired = join_per_key(edges, smallest, ["hi"], "deg", max_key_rows=max_key_rows)
     to_min = rewired.select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centre = smallest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _oriented(to_min.unionByName(centre), "a", "b")
@@ -59,22 +60,25 @@ def is_star_forest(edges: DataFrame) -> bool:
 
 
 def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
-                max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """Rewire ``edges`` until each component is a star around its smallest vertex: ``(hi, lo)``."""
+                max_rounds: int = DEFAULT_MAX_ROUNDS, max_key_rows: int | None = None) -> DataFrame:
+    """Rewire ``edges`` until each component is a star around its smallest vertex: ``(hi, lo)``.
+
+    ``max_key_rows`` bounds any vertex degree (the number of vertices), see ``join_per_key``.
+    """
     current = cut_lineage(_oriented(edges, src, dst))
     for _ in range(max_rounds):
         if is_star_forest(current):
             return current
-        current = cut_lineage(small_star(large_star(current)))
+        current = cut_lineage(small_star(large_star(current, max_key_rows), max_key_rows))
     if is_star_forest(current):
         return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = DEFAULT_MAX_ROUNDS, max_key_rows: int | None = None) -> DataFrame:
     """``(original_row_index, label)`` for every vertex in an edge, label = smallest vertex reachable."""
-    stars = star_forest(edges, src, dst, max_rounds)
+    stars = star_forest(edges, src, dst, max_rounds, max_key_rows)
     members = stars.select(F.col("hi").alias("original_row_index"), F.col("lo").alias("label"))
     centres = stars.select(F.col("lo").alias("original_row_index"), F.col("lo").alias("label")).distinct()
     return members.unionByName(centres)

@@ -3,12 +3,13 @@
 ``row_number()`` over an unpartitioned window moves every row into a single partition. Instead the
 keys are range-partitioned and sorted, the sorted result is checkpointed so its partitions are
 fixed, and each row's number is its position inside its partition plus the number of rows in all
-earlier partitions. Only the per-partition counts (one row per partition) are combined in one place.
+earlier partitions. Only the per-partition counts (one row per partition, collected to the driver)
+are combined in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,23 +20,32 @@ from recordweave.session import cut_lineage
 _PARTITION_SHIFT = 1 << 33
 
 
-def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_col: str,
-                           start: int = 0) -> tuple[DataFrame, int]:
+def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_col: str, start: int = 0,
+                           transform: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, int]:
     """Number the rows of ``keys`` from ``start`` in ``order`` (a total order on them).
 
-    Returns ``keys``' columns plus ``out_col``, and the number of rows. Meant for narrow tables;
-    join the result back to wide rows on the keys.
+    Returns ``keys``' columns (or those of ``transform(keys)``) plus ``out_col``, and the number of
+    rows. ``transform`` is a row-wise projection applied after the sort, so it runs spread over the
+    range partitions instead of in however few tasks read the input. Meant for narrow tables; join
+    the result back to wide rows on the keys.
     """
-    ordered = cut_lineage(keys.orderBy(*order))
-    positioned = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(_PARTITION_SHIFT))
+    ordered = keys.orderBy(*order)
+    if transform is not None:
+        ordered = transform(ordered)
+    out_cols = ordered.columns
+    # Partition id and position are taken inside the sorting job and written with the rows, so
+    # the numbering does not depend on how the written table is split when it is read back.
+    positioned = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(_PARTITION_SHIFT)))
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so the running sum and the broadcast are bounded by the partition count.
-    offsets = cut_lineage(counts.select(
-        "_pid", "_n", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")))
-    total = offsets.agg(F.coalesce(F.sum("_n"), F.lit(0))).collect()[0][0]
-    numbered = positioned.join(F.broadcast(offsets.drop("_n")), "_pid").select(
-        *keys.columns, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(out_col))
+    offsets = counts.select(
+        "_pid", "_n", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")).collect()
+    total = sum(r["_n"] for r in offsets)
+    table = keys.sparkSession.createDataFrame([(r["_pid"], r["_offset"]) for r in offsets],
+                                              "_pid int, _offset bigint")
+    numbered = positioned.join(F.broadcast(table), "_pid").select(
+        *out_cols, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(out_col))
     return numbered, int(total)
 
 

@@ -83,10 +83,13 @@ def token_groups(tokens: DataFrame) -> DataFrame:
             .filter(F.col("rows") >= 2))
 
 
-def star_edges(tokens: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(src, dst)`` linking each row of a token group to the group's first row."""
+def star_edges(tokens: DataFrame, groups: DataFrame | None = None, max_key_rows: int | None = None) -> DataFrame:
+    """Distinct ``(src, dst)`` linking each row of a token group to the group's first row.
+
+    ``max_key_rows`` bounds the rows of any group (the number of input rows), see ``join_per_key``.
+    """
     groups = token_groups(tokens) if groups is None else groups
-    members = join_per_key(tokens, groups, ["field", "token"], "rows")
+    members = join_per_key(tokens, groups, ["field", "token"], "rows", max_key_rows=max_key_rows)
     return (members.filter(F.col("original_row_index") != F.col("first_index"))
             .select(F.col("original_row_index").alias("src"), F.col("first_index").alias("dst"))
             .distinct())

@@ -29,7 +29,8 @@ def newest_flag(df: DataFrame) -> DataFrame:
     """``df`` plus ``_newest``: true on the largest-index row of each cluster, false elsewhere."""
     newest = (df.filter(F.col("cluster_id").isNotNull()).groupBy("cluster_id")
               .agg(F.max(INDEX).alias(INDEX)).select(INDEX, F.lit(True).alias("_newest")))
-    return df.join(newest, INDEX, "left").withColumn("_newest", F.coalesce("_newest", F.lit(False)))
+    return df.join(newest, INDEX, "left").select(
+        *df.columns, F.coalesce("_newest", F.lit(False)).alias("_newest"))
 
 
 def kept_rows(df: DataFrame, selection: str, exclude_text: str | None = None) -> DataFrame:

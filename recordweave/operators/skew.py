@@ -31,15 +31,20 @@ def join_per_key(
     count_col: str,
     hot_rows: int | None = None,
     max_hot: int | None = None,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join ``rows`` to ``per_key`` (one row per key) on ``keys``, splitting hot keys.
 
-    ``per_key[count_col]`` must be the number of ``rows`` carrying that key.
+    ``per_key[count_col]`` must be the number of ``rows`` carrying that key. ``max_key_rows`` is an
+    upper bound on that count known to the caller (a key cannot hold more rows than the input
+    has); when it is within ``hot_rows`` no key can be hot and the plain join is used.
     """
     spark = rows.sparkSession
     hot_rows = hot_rows or int_conf(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_ROWS)
     max_hot = max_hot or int_conf(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT)
     keys = list(keys)
+    if max_key_rows is not None and max_key_rows <= hot_rows:
+        return rows.join(per_key, keys)
     hot = (per_key.filter(F.col(count_col) > hot_rows)
            .orderBy(F.col(count_col).desc())
            .limit(max_hot)

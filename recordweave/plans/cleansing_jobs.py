@@ -13,7 +13,9 @@ from recordweave.functions import cleanse as C
 from recordweave.functions.headers import map_columns
 from recordweave.operators import metrics
 from recordweave.operators.cleansing import cleanse
-from recordweave.plans.dedup import ContactSource, cleanse_source, number_rows
+from recordweave.operators.cleansing import DERIVED_COLUMNS
+from recordweave.operators.indexing import dense_index_with_total
+from recordweave.plans.dedup import ContactSource, number_rows
 from recordweave.plans.inputs import ContactTables
 from recordweave.session import join_path
 from recordweave.sources import tables as T
@@ -100,16 +102,12 @@ def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleanse_with_index(source: ContactSource, label: str, codes: list[str]) -> DataFrame:
-    part = cleanse_source(source, label, codes)
-    indexed, _ = number_rows([part], [source], [])
-    index = indexed[0].withColumnRenamed("_key", source.order_by)
-    # One wide join on the order column attaches the dense row number.
-    out = part.join(index, source.order_by, "inner")
-    cols = [c for c in source.rows.columns] + ["source_file", "original_row_index",
-                                               "clean_phone", "clean_email", "clean_website", "clean_company",
-                                               "clean_name", "is_valid_phone_length", "is_valid_area_code",
-                                               "email_domain", "is_valid_phone", "is_valid_email", "domain_token"]
-    return out.select(*cols)
+    """Raw rows plus source, dense row number and cleansed columns (one wide join on the order column)."""
+    indexed, _, _ = number_rows([source], codes)
+    narrow = indexed[0]
+    raw = source.rows
+    out = raw.join(narrow, raw[source.order_by] == narrow["_key"], "inner").drop("_key")
+    return out.select(*raw.columns, F.lit(label).alias("source_file"), "original_row_index", *DERIVED_COLUMNS)
 
 
 def cleanse_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,12 +146,14 @@ def schema_union(spark: SparkSession, folder: str) -> DataFrame:
     """Master and leads stacked by column name, tagged by source and numbered densely in file order."""
     t = ContactTables(spark, folder)
     sources = [t.master_source(), t.leads_source()]
-    tagged = [s.rows.withColumn("source_file", F.lit(lbl)) for s, lbl in zip(sources, ("File 1", "File 2"))]
-    indexed, _ = number_rows(tagged, sources, [])
-    parts = []
-    for part, idx, src in zip(tagged, indexed, sources):
-        parts.append(part.join(idx.withColumnRenamed("_key", src.order_by), src.order_by, "inner"))
+    parts, start = [], 0
+    for src, label in zip(sources, ("File 1", "File 2")):
+        keys = src.rows.select(F.col(src.order_by).alias("_key"))
+        numbered, total = dense_index_with_total(keys, ["_key"], "original_row_index", start=start)
+        start += total
+        raw = src.rows.withColumn("source_file", F.lit(label))
+        parts.append(raw.join(numbered, raw[src.order_by] == numbered["_key"], "inner").drop("_key"))
     out = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    raw = list(sources[0].rows.columns) + [c for c in sources[1].rows.columns if c not in sources[0].rows.columns]
-    return out.select(*raw, "source_file", "original_row_index")
-
+    raw_cols = list(sources[0].rows.columns)
+    raw_cols += [c for c in sources[1].rows.columns if c not in raw_cols]
+    return out.select(*raw_cols, "source_file", "original_row_index")

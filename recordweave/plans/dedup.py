@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.functions.headers import MODES, map_columns
-from recordweave.operators.cleansing import CLUSTER_COLUMNS, DERIVED_COLUMNS, cleanse
+from recordweave.operators.cleansing import CLUSTER_COLUMNS, DERIVED_COLUMNS, HELPER_COLUMNS, cleanse
 from recordweave.operators.components import connected_components
 from recordweave.operators.indexing import dense_index, dense_index_with_total
-from recordweave.operators.linkage import INDEX, match_tokens, star_edges, token_columns
+from recordweave.operators.linkage import INDEX, match_tokens, star_edges
 from recordweave.operators.skew import join_per_key
 from recordweave.session import cut_lineage
 
@@ -48,11 +48,11 @@ class ContactSource:
 
 @dataclass
 class LinkResult:
-    """Narrow per-row outcome of a run; ``keyed[i]`` holds source i's order key, index and marks."""
+    """Narrow per-row outcome of a run: ``keyed[i]`` holds source i's order key (``_key``), row index,
+    cleansed columns and flags, and cluster marks."""
 
     keyed: list[DataFrame]
     sources: list[ContactSource]
-    cleansed: list[DataFrame]
     offsets: list[int]
     mode: str
 
@@ -68,20 +68,45 @@ def cleanse_source(source: ContactSource, label: str, area_codes: Iterable[str])
     return out.withColumn("source_file", F.lit(label))
 
 
-def number_rows(cleansed: Sequence[DataFrame], sources: Sequence[ContactSource],
-                extra_cols: Sequence[str]) -> tuple[list[DataFrame], list[int]]:
-    """Dense ``original_row_index`` over all sources: source 1 in its order, then source 2 after it."""
+def contact_columns(mapping: dict[str, str]) -> list[str]:
+    """The raw headers the cleansing step reads, once each."""
+    cols: list[str] = []
+    for fld in ("phone", "email", "website", "company", "first_name", "last_name", "name"):
+        name = mapping.get(fld)
+        if name and name not in cols:
+            cols.append(name)
+    return cols
+
+
+def number_rows(sources: Sequence[ContactSource],
+                area_codes: Iterable[str]) -> tuple[list[DataFrame], list[int], int]:
+    """Dense ``original_row_index`` over all sources (source 1 in its order, then source 2) with the
+    cleansed columns and flags of every row.
+
+    Only the order column and the mapped contact columns are sorted; cleansing runs after the sort,
+    spread over its range partitions, and the result is written once as a narrow table
+    ``(_key, derived columns..., is_altered_phone, original_row_index)``.
+    """
+    codes = sorted(set(area_codes))
     indexed, offsets, start = [], [], 0
-    for part, src in zip(cleansed, sources):
-        narrow = part.select(F.col(src.order_by).alias("_key"), *extra_cols)
-        numbered, total = dense_index_with_total(narrow, ["_key"], INDEX, start=start)
+    for src in sources:
+        mapping = src.field_mapping()
+        raw = contact_columns(mapping)
+        narrow = src.rows.select(F.col(src.order_by).alias("_key"), *[c for c in raw if c != "_key"])
+
+        def derive(df: DataFrame, mapping=mapping, raw=raw) -> DataFrame:
+            out = cleanse(df, codes, mapping, with_altered_flag=True)
+            return out.select("_key", *DERIVED_COLUMNS, "is_altered_phone")
+
+        numbered, total = dense_index_with_total(narrow, ["_key"], INDEX, start=start, transform=derive)
         indexed.append(numbered)
         offsets.append(start)
         start += total
-    return indexed, offsets
+    return indexed, offsets, start
 
 
-def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int) -> DataFrame:
+def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int,
+                 max_key_rows: int | None = None) -> DataFrame:
     """Number qualifying components and mark duplicates: ``(original_row_index, cluster_id, is_duplicate)``.
 
     Internal mode: every component gets a number and all rows but the smallest are duplicates.
@@ -97,7 +122,8 @@ def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int) -> DataFr
         qualifying = comps
     numbers = dense_index(qualifying.select("label"), ["label"], "cluster_no", start=1)
     per_label = comps.select("label", "size").join(numbers, "label", "left")
-    members = join_per_key(labels, per_label, ["label"], "size").filter(F.col("cluster_no").isNotNull())
+    members = (join_per_key(labels, per_label, ["label"], "size", max_key_rows=max_key_rows)
+               .filter(F.col("cluster_no").isNotNull()))
     duplicate = (idx >= first_source_rows) if mode == "cross" else (idx != F.col("label"))
     return members.select(INDEX, cluster_id_text(F.col("cluster_no")).alias("cluster_id"),
                           duplicate.alias("is_duplicate"), "label")
@@ -106,29 +132,26 @@ def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int) -> DataFr
 def link(sources: Sequence[ContactSource], mode: str = "internal",
          match_fields: Sequence[str] = ("email", "phone"), area_codes: Iterable[str] = (),
          free_domains: Iterable[str] = ()) -> LinkResult:
-    """Run numbering, linkage and clustering; return the narrow per-row outcome for each source."""
+    """Run numbering, cleansing, linkage and clustering; return the narrow per-row outcome per source."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if not 1 <= len(sources) <= 2:
         raise ValueError("one or two contact sources are supported")
     if mode == "cross" and len(sources) != 2:
         raise ValueError("cross mode needs two sources")
-    codes = sorted(set(area_codes))
-    cleansed = [cleanse_source(s, SOURCE_LABELS[i], codes) for i, s in enumerate(sources)]
-    tok_cols = token_columns(match_fields)
-    indexed, offsets = number_rows(cleansed, sources, tok_cols)
+    indexed, offsets, total_rows = number_rows(sources, area_codes)
     graph_rows = indexed[0].drop("_key")
     for other in indexed[1:]:
         graph_rows = graph_rows.unionByName(other.drop("_key"))
     tokens = match_tokens(graph_rows, match_fields, free_domains)
-    labels = connected_components(star_edges(tokens))
+    labels = connected_components(star_edges(tokens, max_key_rows=total_rows), max_key_rows=total_rows)
     first_rows = offsets[1] if len(offsets) > 1 else (1 << 62)
-    marks = cut_lineage(cluster_rows(labels, mode, first_rows))
+    marks = cut_lineage(cluster_rows(labels, mode, first_rows, max_key_rows=total_rows))
     keyed = []
     for numbered in indexed:
-        keyed.append(numbered.select("_key", INDEX).join(marks.drop("label"), INDEX, "left")
+        keyed.append(numbered.join(marks.drop("label"), INDEX, "left")
                      .withColumn("is_duplicate", F.coalesce(F.col("is_duplicate"), F.lit(False))))
-    return LinkResult(keyed, list(sources), cleansed, offsets, mode)
+    return LinkResult(keyed, list(sources), offsets, mode)
 
 
 def result_columns(sources: Sequence[ContactSource]) -> list[str]:
@@ -141,10 +164,16 @@ def result_columns(sources: Sequence[ContactSource]) -> list[str]:
 
 
 def attach(result: LinkResult) -> DataFrame:
-    """Join the narrow outcome to the wide cleansed rows (one shuffle of wide rows per source)."""
+    """Join the narrow outcome to the raw rows on each source's order column.
+
+    This is the one shuffle of wide rows in a run; the cleansed values come from the narrow side,
+    so the regular expressions are not evaluated again.
+    """
     parts = []
-    for part, keyed, src in zip(result.cleansed, result.keyed, result.sources):
-        joined = part.join(keyed, part[src.order_by] == keyed["_key"], "inner").drop("_key")
+    for i, (keyed, src) in enumerate(zip(result.keyed, result.sources)):
+        raw = src.rows.drop(*[c for c in HELPER_COLUMNS if c in src.rows.columns])
+        joined = (raw.join(keyed, raw[src.order_by] == keyed["_key"], "inner").drop("_key")
+                  .withColumn("source_file", F.lit(SOURCE_LABELS[i])))
         parts.append(joined)
     out = parts[0]
     for p in parts[1:]:

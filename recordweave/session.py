@@ -70,9 +70,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint so that later stages and retries start from it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from the table.
+
+    Later stages, and retries after a lost executor, start from the written table instead of
+    recomputing the plan. Unlike ``DataFrame.checkpoint``, which computes an unpersisted plan twice
+    (once for the action, once to save it), this runs the plan once.
+    """
+    spark = df.sparkSession
+    path = join_path(checkpoint_dir(spark), "recordweave", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def int_conf(spark: SparkSession, key: str, default: int) -> int:
