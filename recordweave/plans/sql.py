@@ -74,8 +74,9 @@ def raw_digits(x: str) -> str:
     return f"regexp_replace({_text(x)}, '[^\\p{{Nd}}]', '', 'g')"
 
 
-def cleansed(table: str, label: str, offset: str = "0") -> str:
-    """Raw rows of ``table`` with source, row number and every derived column."""
+def cleansed(table: str, label: str, offset: str = "0", source: str | None = None) -> str:
+    """Raw rows of ``table`` (or of the query ``source`` with its columns) with source, row number
+    and every derived column."""
     f = FIELDS[table]
     cols = ", ".join(f"t.{c}" for c in f["cols"])
     inner = (f"SELECT {cols}, '{label}' AS source_file, "
@@ -84,7 +85,7 @@ def cleansed(table: str, label: str, offset: str = "0") -> str:
              f"{clean_website('t.' + f['website'])} AS clean_website, "
              f"{clean_company('t.' + f['company'])} AS clean_company, "
              f"{clean_name('t.' + f['first'], 't.' + f['last'])} AS clean_name, "
-             f"{raw_digits('t.' + f['phone'])} AS raw_digits FROM {table} t")
+             f"{raw_digits('t.' + f['phone'])} AS raw_digits FROM {f'({source})' if source else table} t")
     mid = (f"SELECT *, length(clean_phone) = 10 AS is_valid_phone_length, "
            f"coalesce(substr(clean_phone, 1, 3) IN (SELECT code FROM area_code_list), false) AS is_valid_area_code, "
            f"regexp_replace(clean_email, '^[^@]*@', '') AS email_domain FROM ({inner})")
@@ -398,6 +399,25 @@ def _request_validation() -> str:
 
 REQUEST_VALIDATION = _request_validation()
 
+FIRST_DELIVERIES = ("SELECT * FROM lead_submissions WHERE ingest_seq IN "
+                    "(SELECT min(ingest_seq) FROM lead_submissions GROUP BY submission_id)")
+STREAM_LEAD_CLEANSING = (f"SELECT {_cleansed_cols('lead_submissions')} FROM "
+                         f"({cleansed('lead_submissions', 'File 2', source=FIRST_DELIVERIES)})")
+STREAM_LEAD_DEDUP = _on_run(
+    ["crm_master", "lead_submissions"], "cross",
+    "SELECT l.ingest_seq, l.submission_id, l.is_duplicate AS is_known, "
+    "CASE WHEN l.is_duplicate THEN m.master_row_no END AS master_row_no FROM result l LEFT JOIN "
+    "(SELECT cluster_id, arg_min(row_no, original_row_index) AS master_row_no FROM result "
+    "WHERE source_file = 'File 1' AND cluster_id IS NOT NULL GROUP BY cluster_id) m USING (cluster_id) "
+    "WHERE l.source_file = 'File 2'")
+STREAM_LEAD_QUALITY_HOURLY = (
+    "SELECT date_trunc('hour', captured_at) AS window_start, CAST(count(*) AS BIGINT) AS leads, "
+    "CAST(count(*) FILTER (WHERE NOT is_valid_phone) AS BIGINT) AS invalid_phones, "
+    "CAST(count(*) FILTER (WHERE NOT is_valid_email) AS BIGINT) AS invalid_emails, "
+    "CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(captured_at) >= 3600000000) AS BIGINT) "
+    f"AS late_leads FROM ({cleansed('lead_submissions', 'File 2', source=FIRST_DELIVERIES)}) "
+    "WHERE captured_at IS NOT NULL GROUP BY ALL")
+
 REFERENCE_SQL = {
     "clean_phone_values": CLEAN_PHONE_VALUES,
     "clean_email_values": CLEAN_EMAIL_VALUES,
@@ -459,4 +479,7 @@ REFERENCE_SQL = {
     "late_lead_report": LATE_LEAD_REPORT,
     "request_validation": REQUEST_VALIDATION,
     "append_new_leads_to_master": APPEND_NEW_LEADS_TO_MASTER,
+    "stream_lead_cleansing": STREAM_LEAD_CLEANSING,
+    "stream_lead_dedup": STREAM_LEAD_DEDUP,
+    "stream_lead_quality_hourly": STREAM_LEAD_QUALITY_HOURLY,
 }
