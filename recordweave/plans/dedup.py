@@ -55,6 +55,7 @@ class LinkResult:
     sources: list[ContactSource]
     offsets: list[int]
     mode: str
+    total_rows: int = 0
 
 
 def cluster_id_text(cluster_no: F.Column) -> F.Column:
@@ -78,8 +79,8 @@ def contact_columns(mapping: dict[str, str]) -> list[str]:
     return cols
 
 
-def number_rows(sources: Sequence[ContactSource],
-                area_codes: Iterable[str]) -> tuple[list[DataFrame], list[int], int]:
+def number_rows(sources: Sequence[ContactSource], area_codes: Iterable[str],
+                start: int = 0) -> tuple[list[DataFrame], list[int], int]:
     """Dense ``original_row_index`` over all sources (source 1 in its order, then source 2) with the
     cleansed columns and flags of every row.
 
@@ -88,7 +89,7 @@ def number_rows(sources: Sequence[ContactSource],
     ``(_key, derived columns..., is_altered_phone, original_row_index)``.
     """
     codes = sorted(set(area_codes))
-    indexed, offsets, start = [], [], 0
+    indexed, offsets = [], []
     for src in sources:
         mapping = src.field_mapping()
         raw = contact_columns(mapping)
@@ -133,13 +134,23 @@ def link(sources: Sequence[ContactSource], mode: str = "internal",
          match_fields: Sequence[str] = ("email", "phone"), area_codes: Iterable[str] = (),
          free_domains: Iterable[str] = ()) -> LinkResult:
     """Run numbering, cleansing, linkage and clustering; return the narrow per-row outcome per source."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if not 1 <= len(sources) <= 2:
         raise ValueError("one or two contact sources are supported")
+    numbered = number_rows(sources, area_codes)
+    return link_numbered(numbered, sources, mode, match_fields, free_domains)
+
+
+def link_numbered(numbered: tuple[list[DataFrame], list[int], int], sources: Sequence[ContactSource],
+                  mode: str, match_fields: Sequence[str], free_domains: Iterable[str] = ()) -> LinkResult:
+    """Linkage and clustering over sources already numbered and cleansed by ``number_rows``.
+
+    Several runs over the same sources with different match fields can share one ``number_rows``.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if mode == "cross" and len(sources) != 2:
         raise ValueError("cross mode needs two sources")
-    indexed, offsets, total_rows = number_rows(sources, area_codes)
+    indexed, offsets, total_rows = numbered
     graph_rows = indexed[0].drop("_key")
     for other in indexed[1:]:
         graph_rows = graph_rows.unionByName(other.drop("_key"))
@@ -148,10 +159,10 @@ def link(sources: Sequence[ContactSource], mode: str = "internal",
     first_rows = offsets[1] if len(offsets) > 1 else (1 << 62)
     marks = cut_lineage(cluster_rows(labels, mode, first_rows, max_key_rows=total_rows))
     keyed = []
-    for numbered in indexed:
-        keyed.append(numbered.join(marks.drop("label"), INDEX, "left")
+    for part in indexed:
+        keyed.append(part.join(marks, INDEX, "left")
                      .withColumn("is_duplicate", F.coalesce(F.col("is_duplicate"), F.lit(False))))
-    return LinkResult(keyed, list(sources), offsets, mode)
+    return LinkResult(keyed, list(sources), offsets, mode, total_rows)
 
 
 def result_columns(sources: Sequence[ContactSource]) -> list[str]:
