@@ -2,9 +2,10 @@
 
 The method (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014) rewires
 edges so that every vertex ends up pointing at the smallest vertex of its component, in
-O(log^2 n) rounds. Each round is two aggregate-and-join-back steps; the join-backs go through
-``join_per_key`` so a hub vertex (a token group's first row with millions of members) is split
-over many tasks. Every round is checkpointed, which keeps the plan short and lets a lost executor
+O(log^2 n) rounds. Each round attaches a per-vertex minimum to every edge twice; when a vertex can
+have more neighbours than a task should hold, that is an aggregate joined back through
+``join_per_key``, so a hub vertex (a token group's first row with millions of members) is split
+over many tasks; otherwise it is a single window. Every round is checkpointed, which keeps the plan short and lets a lost executor
 recompute one round instead of the whole history.
 
 The loop stops when the edges form a star forest: each vertex has at most one smaller neighbour
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordweave.operators.skew import join_per_key
+from recordweave.operators.skew import with_group_min
 from recordweave.session import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 64
@@ -33,20 +34,17 @@ def large_star(edges: DataFrame, max_key_rows: int | None = None) -> DataFrame:
     """Connect every larger neighbour of each vertex to the smallest vertex of its neighbourhood."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    smallest = both.groupBy("u").agg(
-        F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("deg"))
-    larger = both.filter(F.col("v") > F.col("u"))
-    rewired = join_per_key(larger, smallest, ["u"], "deg", max_key_rows=max_key_rows)
+    with_min = with_group_min(both, "u", "v", "_mv", "_deg", max_key_rows)
     # v > u >= m, so every rewired edge is already oriented; repeats are removed by the small star.
-    return rewired.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    return (with_min.filter(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("hi"), F.least(F.col("u"), F.col("_mv")).alias("lo")))
 
 
 def small_star(edges: DataFrame, max_key_rows: int | None = None) -> DataFrame:
     """Connect each vertex and its smaller neighbours to the smallest of those neighbours."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("deg"))
-    rewired = join_per_key(edges, smallest, ["hi"], "deg", max_key_rows=max_key_rows)
-    to_min = rewired.select(F.col("lo").alias("a"), F.col("m").alias("b"))
-    centre = smallest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
+    with_min = with_group_min(edges, "hi", "lo", "m", "_deg", max_key_rows)
+    to_min = with_min.select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    centre = with_min.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _oriented(to_min.unionByName(centre), "a", "b")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.functions.headers import MATCH_FIELDS
-from recordweave.operators.skew import join_per_key
+from recordweave.operators.skew import with_group_min
 
 INDEX = "original_row_index"
 
@@ -83,13 +83,14 @@ def token_groups(tokens: DataFrame) -> DataFrame:
             .filter(F.col("rows") >= 2))
 
 
-def star_edges(tokens: DataFrame, groups: DataFrame | None = None, max_key_rows: int | None = None) -> DataFrame:
+def star_edges(tokens: DataFrame, max_key_rows: int | None = None) -> DataFrame:
     """Distinct ``(src, dst)`` linking each row of a token group to the group's first row.
 
-    ``max_key_rows`` bounds the rows of any group (the number of input rows), see ``join_per_key``.
+    ``max_key_rows`` bounds the rows of any group (the number of input rows); groups that may be
+    larger than a task should hold are aggregated and joined back with hot tokens split.
     """
-    groups = token_groups(tokens) if groups is None else groups
-    members = join_per_key(tokens, groups, ["field", "token"], "rows", max_key_rows=max_key_rows)
-    return (members.filter(F.col("original_row_index") != F.col("first_index"))
+    members = with_group_min(tokens, ["field", "token"], "original_row_index", "first_index", "rows",
+                             max_key_rows)
+    return (members.filter((F.col("rows") >= 2) & (F.col("original_row_index") != F.col("first_index")))
             .select(F.col("original_row_index").alias("src"), F.col("first_index").alias("dst"))
             .distinct())

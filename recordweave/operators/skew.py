@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordweave.session import HOT_KEY_ROWS_CONF, MAX_HOT_KEYS_CONF, int_conf
@@ -63,3 +63,24 @@ def join_per_key(
                        .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
                    .drop("_salts"))
     return salted_rows.join(salted_keys, [*keys, "_salt"]).drop("_salt")
+
+
+def keys_can_be_hot(spark, max_key_rows: int | None, hot_rows: int | None = None) -> bool:
+    """False when no key can hold more than ``hot_rows`` rows, given the caller's upper bound."""
+    hot_rows = hot_rows or int_conf(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_ROWS)
+    return max_key_rows is None or max_key_rows > hot_rows
+
+
+def with_group_min(rows: DataFrame, key: str | Sequence[str], value: str, out: str, count_out: str,
+                   max_key_rows: int | None = None) -> DataFrame:
+    """``rows`` plus the minimum of ``value`` and the row count over rows sharing ``key``.
+
+    When no key can be hot this is one window over a hash partitioning by ``key``; otherwise the
+    minimum is aggregated (with map-side partial aggregation) and joined back with hot keys split.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if not keys_can_be_hot(rows.sparkSession, max_key_rows):
+        w = Window.partitionBy(*keys)
+        return rows.withColumns({out: F.min(value).over(w), count_out: F.count(F.lit(1)).over(w)})
+    per_key = rows.groupBy(*keys).agg(F.min(value).alias(out), F.count(F.lit(1)).alias(count_out))
+    return join_per_key(rows, per_key, keys, count_out, max_key_rows=max_key_rows)
