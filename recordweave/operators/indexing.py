@@ -29,7 +29,10 @@ def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_c
     range partitions instead of in however few tasks read the input. Meant for narrow tables; join
     the result back to wide rows on the keys.
     """
-    ordered = keys.orderBy(*order)
+    # An explicit partition count keeps the sort (and the transform after it) spread out even
+    # when adaptive execution would merge small shuffle partitions.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     if transform is not None:
         ordered = transform(ordered)
     out_cols = ordered.columns
