@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from recordweave.operators import resolve
 from recordweave.plans import dedup, report_jobs, request_jobs, sample_jobs
 from recordweave.plans.inputs import ContactTables
 
@@ -33,6 +34,17 @@ def test_requests_keep_and_remove_whole_scope(spark, data_dir):
             assert (r.kept_rows, r.removed_rows) == (scope, 0)
         else:
             assert r.kept_rows + r.removed_rows == scope
+    for r in out:
+        snap = spark.read.parquet(r.snapshot)
+        text = ",".join(str(i) for i in r.exclude_ids) if r.selection == "custom" else None
+        if r.mode == "cross":
+            cols = [c for c in t.leads.columns]
+            kept = resolve.clean_export(snap, "cross", r.selection, text, cols).count()
+            removed = resolve.duplicates_export(snap, "cross", r.selection, text, cols).count()
+        else:
+            kept = resolve.clean_export(snap, "internal", r.selection, text).count()
+            removed = resolve.duplicates_export(snap, "internal", r.selection, text).count()
+        assert (r.kept_rows, r.removed_rows) == (kept, removed)
     default = [r for r in out if r.mode == "internal" and r.run_fields == ["email", "phone"]
                and r.selection == "keep_oldest"]
     if default:
