@@ -125,3 +125,24 @@ def test_unknown_mode_is_rejected(spark):
     df = spark.createDataFrame([(0, "A", "B", "1", "a@b.co")], CONTACT)
     with pytest.raises(ValueError):
         deduplicate([ContactSource(df, "row_no")], mode="fuzzy", area_codes=CODES)
+
+
+def test_incremental_update_equals_full_components(spark, hot_keys):
+    from recordweave.operators.incremental import update_components
+
+    def tokens(rows):
+        return spark.createDataFrame(rows, "original_row_index long, field string, token string")
+
+    # Old rows: two clusters {0,1,2} and {3,4}, singletons 5 and 6. New rows 7..9.
+    old = [(0, "email", "a"), (1, "email", "a"), (1, "phone", "p1"), (2, "phone", "p1"),
+           (3, "email", "b"), (4, "email", "b"), (5, "email", "c"), (6, "phone", "p9")]
+    new = [(7, "email", "c"), (7, "phone", "p1"), (8, "email", "z"), (9, "email", "z"), (9, "phone", "p2")]
+    previous = spark.createDataFrame([(0, 0), (1, 0), (2, 0), (3, 3), (4, 3)], "original_row_index long, label long")
+    labels, affected = update_components(previous, tokens(old), tokens(new))
+    got = {r[0]: r[1] for r in labels.collect()}
+    by_token = {}
+    for i, f, tok in old + new:
+        by_token.setdefault((f, tok), []).append(i)
+    edges = [(members[0], m) for members in by_token.values() for m in members[1:]]
+    assert got == brute_components(edges)
+    assert {r[0] for r in affected.collect()} == {0, 1, 2, 5}
