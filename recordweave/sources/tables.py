@@ -35,6 +35,17 @@ def read_contacts_csv(spark: SparkSession, path: str, multi_line: bool = False)
             .option("escape", '"').option("multiLine", multi_line).csv(path))
 
 
+def with_file_order(df: DataFrame, out_col: str = "file_order") -> DataFrame:
+    """Add a sortable key giving each row's position in its files: (file path, split start, position).
+
+    For sources without an order column, such as uploaded CSV files. Rows of one split keep their
+    order in the key's last part, so sorting by the key reproduces the order of lines in the files.
+    """
+    return df.withColumn(out_col, F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position")))
+
+
 def lookup_values(df: DataFrame, column: str, max_items: int = MAX_LOOKUP_ITEMS) -> list[str]:
     """Distinct non-null values of a small fixed lookup table, checked against ``max_items``."""
     values = [r[0] for r in df.select(F.col(column).cast("string")).where(F.col(column).isNotNull())
