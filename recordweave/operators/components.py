@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.operators.skew import with_group_min
-from recordweave.session import cut_lineage
+from recordweave.session import cut_lineage_at, drop_written
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -63,11 +63,15 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     ``max_key_rows`` bounds any vertex degree (the number of vertices), see ``join_per_key``.
     """
-    current = cut_lineage(_oriented(edges, src, dst))
+    spark = edges.sparkSession
+    current, path = cut_lineage_at(_oriented(edges, src, dst))
     for _ in range(max_rounds):
         if is_star_forest(current):
             return current
-        current = cut_lineage(small_star(large_star(current, max_key_rows), max_key_rows))
+        previous = path
+        current, path = cut_lineage_at(small_star(large_star(current, max_key_rows), max_key_rows))
+        # The previous round's table is no longer read by anything: free the space.
+        drop_written(spark, previous)
     if is_star_forest(current):
         return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

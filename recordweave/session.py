@@ -78,10 +78,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputing the plan. Unlike ``DataFrame.checkpoint``, which computes an unpersisted plan twice
     (once for the action, once to save it), this runs the plan once.
     """
+    return cut_lineage_at(df)[0]
+
+
+def cut_lineage_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """``cut_lineage`` that also returns the folder written, so the caller can drop it when done."""
     spark = df.sparkSession
     path = join_path(checkpoint_dir(spark), "recordweave", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def drop_written(spark: SparkSession, path: str) -> None:
+    """Delete a table this process wrote with ``cut_lineage_at`` and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
 
 
 def int_conf(spark: SparkSession, key: str, default: int) -> int:
