@@ -18,6 +18,7 @@ Only step 6 moves wide rows; free-text columns such as notes are read in that pa
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -89,18 +90,25 @@ def number_rows(sources: Sequence[ContactSource], area_codes: Iterable[str],
     ``(_key, derived columns..., is_altered_phone, original_row_index)``.
     """
     codes = sorted(set(area_codes))
-    indexed, offsets = [], []
-    for src in sources:
+
+    def number_one(src: ContactSource) -> tuple[DataFrame, int]:
         mapping = src.field_mapping()
         raw = contact_columns(mapping)
         narrow = src.rows.select(F.col(src.order_by).alias("_key"), *[c for c in raw if c != "_key"])
 
-        def derive(df: DataFrame, mapping=mapping, raw=raw) -> DataFrame:
+        def derive(df: DataFrame) -> DataFrame:
             out = cleanse(df, codes, mapping, with_altered_flag=True)
             return out.select("_key", *DERIVED_COLUMNS, "is_altered_phone")
 
-        numbered, total = dense_index_with_total(narrow, ["_key"], INDEX, start=start, transform=derive)
-        indexed.append(numbered)
+        return dense_index_with_total(narrow, ["_key"], INDEX, start=0, transform=derive)
+
+    # Sources are numbered independently (their Spark jobs overlap) and then shifted by the rows
+    # of the sources before them.
+    with ThreadPoolExecutor(max(1, len(sources))) as pool:
+        parts = list(pool.map(number_one, sources))
+    indexed, offsets = [], []
+    for numbered, total in parts:
+        indexed.append(numbered.withColumn(INDEX, F.col(INDEX) + F.lit(start)) if start else numbered)
         offsets.append(start)
         start += total
     return indexed, offsets, start

@@ -11,7 +11,6 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordweave.session import join_path, output_root
 
@@ -21,10 +20,15 @@ def run_folder(spark: SparkSession, run_id: str) -> str:
 
 
 def write_snapshot(df: DataFrame, folder: str, mode: str, file1_cols: Sequence[str],
-                   file2_cols: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` and its metadata under ``folder`` (overwriting a previous attempt); return the snapshot."""
+                   file2_cols: Sequence[str] = (), sort_by: str = "original_row_index") -> DataFrame:
+    """Write ``df`` and its metadata under ``folder`` (overwriting a previous attempt); return the snapshot.
+
+    Each file is sorted by ``sort_by`` (a local sort, no shuffle), so row-group statistics let a page
+    of row indexes skip most of every file.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(join_path(folder, "snapshot"))
+    out = df.sortWithinPartitions(sort_by) if sort_by in df.columns else df
+    out.write.mode("overwrite").parquet(join_path(folder, "snapshot"))
     meta = {"mode": mode, "file1_cols": list(file1_cols), "file2_cols": list(file2_cols)}
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
         "overwrite").text(join_path(folder, "metadata"))
@@ -51,12 +55,3 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
-def csv_header_only(df: DataFrame, path: str) -> None:
-    """An export with no rows still carries its header line."""
-    spark = df.sparkSession
-    header = ",".join(df.columns)
-    spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def lit_columns(df: DataFrame, values: dict) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
