@@ -39,6 +39,12 @@ def clean_website_values(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("row_no", "website", C.clean_website("website").alias("clean_website"))
 
 
+def pages_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crawled page URL reduced to the host form used for website and domain matching."""
+    pages = T.read_table(spark, folder, "pages")
+    return pages.select("page_id", "url", C.clean_website("url").alias("host"))
+
+
 def clean_company_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every master company name without punctuation and legal-form words."""
     m = ContactTables(spark, folder).master

@@ -194,6 +194,7 @@ CUSTOM_TEXT = "0, 5,abc,7.5, 12"
 CLEAN_PHONE_VALUES = f"SELECT row_no, phone, {clean_phone('phone')} AS clean_phone FROM crm_master"
 CLEAN_EMAIL_VALUES = f"SELECT row_no, email, {clean_email('email')} AS clean_email FROM crm_master"
 CLEAN_WEBSITE_VALUES = f"SELECT row_no, website, {clean_website('website')} AS clean_website FROM crm_master"
+PAGES_DOMAIN = f"SELECT page_id, url, {clean_website('url')} AS host FROM pages"
 CLEAN_COMPANY_VALUES = f"SELECT row_no, company, {clean_company('company')} AS clean_company FROM crm_master"
 CLEAN_NAME_VALUES = f"SELECT row_no, {clean_name('first_name', 'last_name')} AS clean_name FROM crm_master"
 EMAIL_DOMAINS = (f"SELECT row_no, clean_email, regexp_replace(clean_email, '^[^@]*@', '') AS email_domain "
@@ -423,6 +424,7 @@ REFERENCE_SQL = {
     "clean_email_values": CLEAN_EMAIL_VALUES,
     "clean_website_values": CLEAN_WEBSITE_VALUES,
     "clean_company_values": CLEAN_COMPANY_VALUES,
+    "pages_domain": PAGES_DOMAIN,
     "clean_name_values": CLEAN_NAME_VALUES,
     "email_domains": EMAIL_DOMAINS,
     "domain_tokens": DOMAIN_TOKENS,

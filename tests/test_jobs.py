@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from recordweave.plans import cleansing_jobs, dedup_jobs, export_jobs, report_jobs
 from recordweave.plans.sql import REFERENCE_SQL
 
-TABLES = ["crm_master", "lead_submissions", "dedup_requests", "area_code_list", "free_mail_domains"]
+TABLES = ["crm_master", "lead_submissions", "dedup_requests", "area_code_list", "free_mail_domains", "pages"]
 
 JOBS = {
     "clean_phone_values": cleansing_jobs.clean_phone_values,
     "clean_company_values": cleansing_jobs.clean_company_values,
+    "pages_domain": cleansing_jobs.pages_domain,
     "domain_tokens": cleansing_jobs.domain_tokens,
     "phone_validation": cleansing_jobs.phone_validation,
     "header_mapping": cleansing_jobs.header_mapping,
