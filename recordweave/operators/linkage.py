@@ -36,24 +36,6 @@ def field_tokens(free_domains: Iterable[str]) -> dict[str, Column]:
     return {f: F.when(c != "", c) for f, c in candidates.items()}
 
 
-def token_columns(fields: Sequence[str]) -> list[str]:
-    """The cleansed columns needed to derive the tokens of ``fields``."""
-    needed = {
-        "phone": ["clean_phone", "is_valid_phone"],
-        "email": ["clean_email", "is_valid_email"],
-        "website": ["clean_website"],
-        "company": ["clean_company"],
-        "name": ["clean_name"],
-        "domain": ["domain_token"],
-    }
-    cols: list[str] = []
-    for f in fields:
-        for c in needed.get(f, []):
-            if c not in cols:
-                cols.append(c)
-    return cols
-
-
 def match_tokens(rows: DataFrame, fields: Sequence[str], free_domains: Iterable[str] = (),
                  index_col: str = INDEX) -> DataFrame:
     """Unpivot cleansed rows to ``(original_row_index, field, token)``, one row per field holding a token.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.functions.headers import parse_row_list
-from recordweave.operators.cleansing import CLUSTER_COLUMNS, DERIVED_COLUMNS, HELPER_COLUMNS
+from recordweave.operators.cleansing import DERIVED_COLUMNS, HELPER_COLUMNS
 
 INDEX = "original_row_index"
 
@@ -130,9 +130,3 @@ def page(df: DataFrame, page_no: int, limit: int = 100) -> DataFrame:
         "total_rows": F.lit(total).cast("long"),
         "page_count": F.lit(-(-total // limit)).cast("long"),
     })
-
-
-__all__ = [
-    "AUDIT_DROPPED", "CLUSTER_COLUMNS", "clean_export", "cluster_export", "duplicates_export",
-    "invalid_export", "kept_rows", "newest_flag", "page", "removed_rows", "review_grid", "row_state",
-]

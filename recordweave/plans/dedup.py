@@ -64,12 +64,6 @@ def cluster_id_text(cluster_no: F.Column) -> F.Column:
     return F.format_string("CLUST_%05d", cluster_no)
 
 
-def cleanse_source(source: ContactSource, label: str, area_codes: Iterable[str]) -> DataFrame:
-    """Raw rows of one source plus ``source_file`` and the cleansed columns and flags."""
-    out = cleanse(source.rows, area_codes, source.field_mapping(), with_altered_flag=True)
-    return out.withColumn("source_file", F.lit(label))
-
-
 def contact_columns(mapping: dict[str, str]) -> list[str]:
     """The raw headers the cleansing step reads, once each."""
     cols: list[str] = []

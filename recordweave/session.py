@@ -102,10 +102,6 @@ def int_conf(spark: SparkSession, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
 def join_path(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
