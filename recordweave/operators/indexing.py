@@ -30,8 +30,10 @@ def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_c
     the result back to wide rows on the keys.
     """
     # An explicit partition count keeps the sort (and the transform after it) spread out even
-    # when adaptive execution would merge small shuffle partitions.
-    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # when adaptive execution would merge small shuffle partitions: the shuffle partition setting,
+    # but not more than two tasks per core of the cluster.
+    spark = keys.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     ordered = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     if transform is not None:
         ordered = transform(ordered)
