@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.session import cut_lineage
@@ -42,13 +42,15 @@ def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_c
     # the numbering does not depend on how the written table is split when it is read back.
     positioned = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(_PARTITION_SHIFT)))
-    counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition, so the running sum and the broadcast are bounded by the partition count.
-    offsets = counts.select(
-        "_pid", "_n", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")).collect()
-    total = sum(r["_n"] for r in offsets)
-    table = keys.sparkSession.createDataFrame([(r["_pid"], r["_offset"]) for r in offsets],
-                                              "_pid int, _offset bigint")
+    # One count per partition (bounded by the partition count) comes to the driver, where the
+    # running offsets are summed.
+    counts = sorted((r["_pid"], r["_n"]) for r in
+                    positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    table = spark.createDataFrame(offsets, "_pid int, _offset bigint")
     numbered = positioned.join(F.broadcast(table), "_pid").select(
         *out_cols, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(out_col))
     return numbered, int(total)

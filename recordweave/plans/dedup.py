@@ -123,10 +123,9 @@ def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int,
         qualifying = comps.filter((F.col("label") < first_source_rows) & (F.col("_last") >= first_source_rows))
     else:
         qualifying = comps
-    numbers = dense_index(qualifying.select("label"), ["label"], "cluster_no", start=1)
-    per_label = comps.select("label", "size").join(numbers, "label", "left")
-    members = (join_per_key(labels, per_label, ["label"], "size", max_key_rows=max_key_rows)
-               .filter(F.col("cluster_no").isNotNull()))
+    numbers = dense_index(qualifying.select("label", "size"), ["label"], "cluster_no", start=1)
+    # Rows of components without a number (cross mode, one source only) drop out of the inner join.
+    members = join_per_key(labels, numbers, ["label"], "size", max_key_rows=max_key_rows)
     duplicate = (idx >= first_source_rows) if mode == "cross" else (idx != F.col("label"))
     return members.select(INDEX, cluster_id_text(F.col("cluster_no")).alias("cluster_id"),
                           duplicate.alias("is_duplicate"), "label")
