@@ -78,9 +78,17 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS, max_key_rows: int | None = None) -> DataFrame:
-    """``(original_row_index, label)`` for every vertex in an edge, label = smallest vertex reachable."""
-    stars = star_forest(edges, src, dst, max_rounds, max_key_rows)
+                         max_rounds: int = DEFAULT_MAX_ROUNDS, max_key_rows: int | None = None,
+                         already_stars: bool = False) -> DataFrame:
+    """``(original_row_index, label)`` for every vertex in an edge, label = smallest vertex reachable.
+
+    ``already_stars`` says the edges are known to form a star forest with ``dst`` the smaller end
+    (star edges of a single match field: every row is in one token group), so no round is needed.
+    """
+    if already_stars:
+        stars = edges.select(F.col(src).alias("hi"), F.col(dst).alias("lo"))
+    else:
+        stars = star_forest(edges, src, dst, max_rounds, max_key_rows)
     members = stars.select(F.col("hi").alias("original_row_index"), F.col("lo").alias("label"))
     centres = stars.select(F.col("lo").alias("original_row_index"), F.col("lo").alias("label")).distinct()
     return members.unionByName(centres)

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordweave.functions.headers import MODES, map_columns
+from recordweave.functions.headers import MATCH_FIELDS, MODES, map_columns
 from recordweave.operators.cleansing import CLUSTER_COLUMNS, DERIVED_COLUMNS, HELPER_COLUMNS, cleanse
 from recordweave.operators.components import connected_components
 from recordweave.operators.indexing import dense_index, dense_index_with_total
@@ -156,7 +156,10 @@ def link_numbered(numbered: tuple[list[DataFrame], list[int], int], sources: Seq
     for other in indexed[1:]:
         graph_rows = graph_rows.unionByName(other.drop("_key"))
     tokens = match_tokens(graph_rows, match_fields, free_domains)
-    labels = connected_components(star_edges(tokens, max_key_rows=total_rows), max_key_rows=total_rows)
+    # Star edges of one field are already stars around each group's first row.
+    one_field = len({f for f in match_fields if f in MATCH_FIELDS}) == 1
+    labels = connected_components(star_edges(tokens, max_key_rows=total_rows), max_key_rows=total_rows,
+                                  already_stars=one_field)
     first_rows = offsets[1] if len(offsets) > 1 else (1 << 62)
     marks = cut_lineage(cluster_rows(labels, mode, first_rows, max_key_rows=total_rows))
     keyed = []

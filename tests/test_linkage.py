@@ -146,3 +146,13 @@ def test_incremental_update_equals_full_components(spark, hot_keys):
     edges = [(members[0], m) for members in by_token.values() for m in members[1:]]
     assert got == brute_components(edges)
     assert {r[0] for r in affected.collect()} == {0, 1, 2, 5}
+
+
+def test_single_field_star_edges_need_no_rounds(spark):
+    rows = spark.createDataFrame(
+        [(0, "a", True), (1, "a", True), (2, "b", True), (3, "a", True), (4, "b", True), (5, "c", True)],
+        "original_row_index long, clean_email string, is_valid_email boolean")
+    edges = star_edges(match_tokens(rows, ["email"]))
+    direct = {r[0]: r[1] for r in connected_components(edges, already_stars=True).collect()}
+    rounds = {r[0]: r[1] for r in connected_components(edges).collect()}
+    assert direct == rounds == {0: 0, 1: 0, 3: 0, 2: 2, 4: 2}
