@@ -65,19 +65,28 @@ def clean_email(raw: Column | str) -> Column:
     return F.regexp_replace(folded, r"\A([^+]*)\+[^@]*@", "$1@")
 
 
-def clean_website(raw: Column | str) -> Column:
-    """Host form of a website: no scheme, no leading 'www.', nothing from the first '/' on."""
+def clean_website(raw: Column | str, strip_query: bool = False) -> Column:
+    """Host form of a website: no scheme, no leading 'www.', nothing from the first '/' on.
+
+    A query or fragment without a '/' before it stays ('x.com?q=1') unless ``strip_query`` is set.
+    """
     folded = strip_space(F.lower(text(raw)))
     no_scheme = F.regexp_replace(folded, r"\Ahttps?://", "")
     no_www = F.regexp_replace(no_scheme, r"\Awww\.", "")
-    return F.regexp_replace(no_www, r"(?d)/.*\z", "")
+    host = F.regexp_replace(no_www, r"(?d)/.*\z", "")
+    return F.regexp_replace(host, r"(?s)[?#].*\z", "") if strip_query else host
 
 
-def clean_company(raw: Column | str) -> Column:
-    """Lower case company name without punctuation and legal-form words; inner spaces are kept."""
+def clean_company(raw: Column | str, collapse_spaces: bool = False) -> Column:
+    """Lower case company name without punctuation and legal-form words.
+
+    Inner runs of white space left by removed words are kept ('acme  holdings') unless
+    ``collapse_spaces`` is set, which turns each run into one space.
+    """
     folded = strip_space(F.lower(text(raw)))
     no_punct = F.regexp_replace(folded, f"[{COMPANY_PUNCTUATION}]", "")
-    return strip_space(F.regexp_replace(no_punct, _SUFFIX_WORDS, ""))
+    out = strip_space(F.regexp_replace(no_punct, _SUFFIX_WORDS, ""))
+    return F.regexp_replace(out, f"[{WHITE_SPACE}]+", " ") if collapse_spaces else out
 
 
 def clean_name(*parts: Column | str) -> Column:

@@ -122,3 +122,10 @@ def test_option_parsing():
     assert resolve_selection("custom", "") == "keep_oldest"
     assert resolve_selection("KEEP_OLDEST", None) == "keep_oldest"
     assert resolve_selection("keep_newest", None) == "keep_newest"
+
+
+def test_optional_website_and_company_forms(spark):
+    assert one(spark, lambda c: C.clean_website(c, strip_query=True), "google.com?q=1") == "google.com"
+    assert one(spark, lambda c: C.clean_website(c, strip_query=True), "HTTP://WWW.X.COM:80/#top") == "x.com:80"
+    assert one(spark, lambda c: C.clean_company(c, collapse_spaces=True), "Acme Inc Holdings") == "acme holdings"
+    assert one(spark, lambda c: C.clean_company(c, collapse_spaces=True), "Smith & Co.") == "smith"
