@@ -18,10 +18,16 @@ from recordweave.operators.skew import with_group_min
 INDEX = "original_row_index"
 
 
-def field_tokens(free_domains: Iterable[str]) -> dict[str, Column]:
-    """The token each field contributes for a cleansed row, or null when it contributes none."""
+def field_tokens(free_domains: Iterable[str], require_valid_email_domain: bool = False) -> dict[str, Column]:
+    """The token each field contributes for a cleansed row, or null when it contributes none.
+
+    A row without a website takes its domain token from its e-mail, even a malformed one ('n/a');
+    ``require_valid_email_domain`` drops such tokens unless the e-mail is valid.
+    """
     free = sorted(set(free_domains))
     domain_ok = F.col("domain_token") != ""
+    if require_valid_email_domain:
+        domain_ok = domain_ok & ((F.col("clean_website") != "") | F.col("is_valid_email"))
     if free:
         domain_ok = domain_ok & ~F.col("domain_token").isin(free)
     candidates = {
@@ -37,7 +43,7 @@ def field_tokens(free_domains: Iterable[str]) -> dict[str, Column]:
 
 
 def match_tokens(rows: DataFrame, fields: Sequence[str], free_domains: Iterable[str] = (),
-                 index_col: str = INDEX) -> DataFrame:
+                 index_col: str = INDEX, require_valid_email_domain: bool = False) -> DataFrame:
     """Unpivot cleansed rows to ``(original_row_index, field, token)``, one row per field holding a token.
 
     Unknown field names contribute nothing. The unpivot is one projection and one explode, so the
@@ -47,7 +53,7 @@ def match_tokens(rows: DataFrame, fields: Sequence[str], free_domains: Iterable[
     schema = "original_row_index bigint, field string, token string"
     if not active:
         return rows.sparkSession.createDataFrame([], schema)
-    exprs = field_tokens(free_domains)
+    exprs = field_tokens(free_domains, require_valid_email_domain)
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), exprs[f].alias("token")) for f in active])
     return (rows.select(F.col(index_col).alias("original_row_index"), F.explode(pairs).alias("t"))
             .select("original_row_index", "t.field", "t.token")

@@ -156,3 +156,15 @@ def test_single_field_star_edges_need_no_rounds(spark):
     direct = {r[0]: r[1] for r in connected_components(edges, already_stars=True).collect()}
     rounds = {r[0]: r[1] for r in connected_components(edges).collect()}
     assert direct == rounds == {0: 0, 1: 0, 3: 0, 2: 2, 4: 2}
+
+
+def test_domain_tokens_from_malformed_emails_can_be_dropped(spark):
+    rows = spark.createDataFrame(
+        [(0, "", "n/a", False), (1, "", "n/a", False), (2, "acme.example", "acme.example", False),
+         (3, "", "acme.example", True)],
+        "original_row_index long, clean_website string, domain_token string, is_valid_email boolean")
+    loose = sorted(tuple(r) for r in match_tokens(rows, ["domain"]).collect())
+    strict = sorted(tuple(r) for r in match_tokens(rows, ["domain"], require_valid_email_domain=True).collect())
+    assert loose == [(0, "domain", "n/a"), (1, "domain", "n/a"), (2, "domain", "acme.example"),
+                     (3, "domain", "acme.example")]
+    assert strict == [(2, "domain", "acme.example"), (3, "domain", "acme.example")]
