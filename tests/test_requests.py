@@ -45,6 +45,9 @@ def test_requests_keep_and_remove_whole_scope(spark, data_dir):
             kept = resolve.clean_export(snap, "internal", r.selection, text).count()
             removed = resolve.duplicates_export(snap, "internal", r.selection, text).count()
         assert (r.kept_rows, r.removed_rows) == (kept, removed)
+        if r.selection == "custom" and removed:
+            exported = spark.read.option("header", True).csv(r.exports).count()
+            assert exported == removed
     default = [r for r in out if r.mode == "internal" and r.run_fields == ["email", "phone"]
                and r.selection == "keep_oldest"]
     if default:
