@@ -52,9 +52,9 @@ def is_star_forest(edges: DataFrame) -> bool:
     """True when every vertex has at most one smaller neighbour, which is not itself linked lower."""
     ends = edges.select(F.col("hi").alias("v"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
         edges.select(F.col("lo").alias("v"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo")))
-    bad = (ends.groupBy("v").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
-           .filter((F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") == 1))))
-    return bad.limit(1).count() == 0
+    per_vertex = ends.groupBy("v").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+    bad = F.count(F.when((F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") == 1)), 1))
+    return per_vertex.agg(bad.alias("bad")).first()["bad"] == 0
 
 
 def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
