@@ -203,6 +203,16 @@ def deduplicate(sources: Sequence[ContactSource], mode: str = "internal",
     return attach(link(sources, mode, match_fields, area_codes, free_domains))
 
 
+def narrow_result(result: LinkResult) -> DataFrame:
+    """Every row's source, row index, cleansed values, flags and cluster marks, without raw columns."""
+    parts = [k.drop("_key", "label").withColumn("source_file", F.lit(SOURCE_LABELS[i]))
+             for i, k in enumerate(result.keyed)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def keys_only(result: LinkResult) -> DataFrame:
     """``(source_file, original_row_index, cluster_id, is_duplicate)`` for every row, no wide columns."""
     parts = [k.select(F.lit(SOURCE_LABELS[i]).alias("source_file"), INDEX, "cluster_id", "is_duplicate")
