@@ -2,10 +2,9 @@
 
 The method (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014) rewires
 edges so that every vertex ends up pointing at the smallest vertex of its component, in
-O(log^2 n) rounds. Each round attaches a per-vertex minimum to every edge twice; when a vertex can
-have more neighbours than a task should hold, that is an aggregate joined back through
-``join_per_key``, so a hub vertex (a token group's first row with millions of members) is split
-over many tasks; otherwise it is a single window. Every round is checkpointed, which keeps the plan short and lets a lost executor
+O(log^2 n) rounds. Each round attaches a per-vertex minimum to every edge twice, with the edges of
+a hub vertex (a token group's first row with millions of members) spread over many tasks. Every
+round is written to the checkpoint folder, which keeps the plan short and lets a lost executor
 recompute one round instead of the whole history.
 
 The loop stops when the edges form a star forest: each vertex has at most one smaller neighbour
@@ -21,28 +20,25 @@ from pyspark.sql import functions as F
 from recordweave.operators.skew import with_group_min
 from recordweave.session import cut_lineage_at, drop_written
 
-DEFAULT_MAX_ROUNDS = 64
-
-
 def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
     return (edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
             .filter(F.col("hi") != F.col("lo"))
             .distinct())
 
 
-def large_star(edges: DataFrame, max_key_rows: int | None = None) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of each vertex to the smallest vertex of its neighbourhood."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    with_min = with_group_min(both, "u", "v", "_mv", "_deg", max_key_rows)
+    with_min = with_group_min(both, "u", "v", "_mv", "_deg")
     # v > u >= m, so every rewired edge is already oriented; repeats are removed by the small star.
     return (with_min.filter(F.col("v") > F.col("u"))
             .select(F.col("v").alias("hi"), F.least(F.col("u"), F.col("_mv")).alias("lo")))
 
 
-def small_star(edges: DataFrame, max_key_rows: int | None = None) -> DataFrame:
+def small_star(edges: DataFrame) -> DataFrame:
     """Connect each vertex and its smaller neighbours to the smallest of those neighbours."""
-    with_min = with_group_min(edges, "hi", "lo", "m", "_deg", max_key_rows)
+    with_min = with_group_min(edges, "hi", "lo", "m", "_deg")
     to_min = with_min.select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centre = with_min.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _oriented(to_min.unionByName(centre), "a", "b")
@@ -57,28 +53,19 @@ def is_star_forest(edges: DataFrame) -> bool:
     return per_vertex.agg(bad.alias("bad")).first()["bad"] == 0
 
 
-def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
-                max_rounds: int = DEFAULT_MAX_ROUNDS, max_key_rows: int | None = None) -> DataFrame:
-    """Rewire ``edges`` until each component is a star around its smallest vertex: ``(hi, lo)``.
-
-    ``max_key_rows`` bounds any vertex degree (the number of vertices), see ``join_per_key``.
-    """
+def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Rewire ``edges`` until each component is a star around its smallest vertex: ``(hi, lo)``."""
     spark = edges.sparkSession
     current, path = cut_lineage_at(_oriented(edges, src, dst))
-    for _ in range(max_rounds):
-        if is_star_forest(current):
-            return current
+    while not is_star_forest(current):
         previous = path
-        current, path = cut_lineage_at(small_star(large_star(current, max_key_rows), max_key_rows))
+        current, path = cut_lineage_at(small_star(large_star(current)))
         # The previous round's table is no longer read by anything: free the space.
         drop_written(spark, previous)
-    if is_star_forest(current):
-        return current
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return current
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS, max_key_rows: int | None = None,
                          already_stars: bool = False) -> DataFrame:
     """``(original_row_index, label)`` for every vertex in an edge, label = smallest vertex reachable.
 
@@ -88,7 +75,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     if already_stars:
         stars = edges.select(F.col(src).alias("hi"), F.col(dst).alias("lo"))
     else:
-        stars = star_forest(edges, src, dst, max_rounds, max_key_rows)
+        stars = star_forest(edges, src, dst)
     members = stars.select(F.col("hi").alias("original_row_index"), F.col("lo").alias("label"))
     centres = stars.select(F.col("lo").alias("original_row_index"), F.col("lo").alias("label")).distinct()
     return members.unionByName(centres)

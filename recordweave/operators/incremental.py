@@ -18,8 +18,7 @@ from recordweave.operators.skew import join_per_key
 from recordweave.session import cut_lineage
 
 
-def update_components(previous: DataFrame, old_tokens: DataFrame, new_tokens: DataFrame,
-                      max_key_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+def update_components(previous: DataFrame, old_tokens: DataFrame, new_tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New ``(original_row_index, label)`` for every row in a component, and the rows whose label was rebuilt.
 
     ``previous`` holds ``(original_row_index, label)`` for rows of previous components (singletons
@@ -29,12 +28,11 @@ def update_components(previous: DataFrame, old_tokens: DataFrame, new_tokens: Da
     """
     touched = new_tokens.select("field", "token").distinct()
     hit = old_tokens.join(touched, ["field", "token"], "left_semi").select(INDEX).distinct()
-    sizes = previous.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    hit_labels = previous.join(hit, INDEX, "left_semi").select("label").distinct().join(sizes, "label")
-    in_hit_components = join_per_key(previous, hit_labels, ["label"], "size", max_key_rows=max_key_rows)
+    hit_labels = previous.join(hit, INDEX, "left_semi").select("label").distinct()
+    in_hit_components = join_per_key(previous, hit_labels, ["label"])
     # Previous singletons that share a token with a new row are rebuilt as well.
     affected = cut_lineage(in_hit_components.select(INDEX).unionByName(hit).distinct())
     sub_tokens = old_tokens.join(affected, INDEX, "left_semi").unionByName(new_tokens)
-    rebuilt = connected_components(star_edges(sub_tokens, max_key_rows=max_key_rows), max_key_rows=max_key_rows)
+    rebuilt = connected_components(star_edges(sub_tokens))
     kept = previous.join(affected, INDEX, "left_anti")
     return kept.unionByName(rebuilt), affected

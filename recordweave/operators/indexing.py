@@ -1,17 +1,16 @@
 """Dense, gap-free numbering of rows in a sort order, without funnelling rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single partition. Instead the
-keys are range-partitioned and sorted, the sorted result is checkpointed so its partitions are
-fixed, and each row's number is its position inside its partition plus the number of rows in all
-earlier partitions. Only the per-partition counts (one row per partition, collected to the driver)
-are combined in one place.
+keys are range-partitioned and sorted, the sorted result is written so its partitions are fixed, and
+each row's number is its position inside its partition plus the number of rows in all earlier
+partitions. Only the per-partition counts (one row per partition) meet in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordweave.session import cut_lineage
@@ -29,11 +28,9 @@ def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_c
     range partitions instead of in however few tasks read the input. Meant for narrow tables; join
     the result back to wide rows on the keys.
     """
-    # An explicit partition count keeps the sort (and the transform after it) spread out even
-    # when adaptive execution would merge small shuffle partitions: the shuffle partition setting,
-    # but not more than two tasks per core of the cluster.
-    spark = keys.sparkSession
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    # The partition count is stated, so that adaptive execution keeps the sort (and the transform
+    # after it) spread out instead of merging small shuffle partitions.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     if transform is not None:
         ordered = transform(ordered)
@@ -42,18 +39,13 @@ def dense_index_with_total(keys: DataFrame, order: Sequence[Column | str], out_c
     # the numbering does not depend on how the written table is split when it is read back.
     positioned = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(_PARTITION_SHIFT)))
-    # One count per partition (bounded by the partition count) comes to the driver, where the
-    # running offsets are summed.
-    counts = sorted((r["_pid"], r["_n"]) for r in
-                    positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, total = [], 0
-    for pid, n in counts:
-        offsets.append((pid, total))
-        total += n
-    table = spark.createDataFrame(offsets, "_pid int, _offset bigint")
-    numbered = positioned.join(F.broadcast(table), "_pid").select(
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
+    # One row per partition of the sort, so its size is bounded by the partition count.
+    numbered = positioned.join(F.broadcast(offsets), "_pid").select(
         *out_cols, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(out_col))
-    return numbered, int(total)
+    return numbered, positioned.count()
 
 
 def dense_index(keys: DataFrame, order: Sequence[Column | str], out_col: str, start: int = 0) -> DataFrame:

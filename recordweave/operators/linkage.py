@@ -71,14 +71,9 @@ def token_groups(tokens: DataFrame) -> DataFrame:
             .filter(F.col("rows") >= 2))
 
 
-def star_edges(tokens: DataFrame, max_key_rows: int | None = None) -> DataFrame:
-    """Distinct ``(src, dst)`` linking each row of a token group to the group's first row.
-
-    ``max_key_rows`` bounds the rows of any group (the number of input rows); groups that may be
-    larger than a task should hold are aggregated and joined back with hot tokens split.
-    """
-    members = with_group_min(tokens, ["field", "token"], "original_row_index", "first_index", "rows",
-                             max_key_rows)
+def star_edges(tokens: DataFrame) -> DataFrame:
+    """Distinct ``(src, dst)`` linking each row of a token group to the group's first row."""
+    members = with_group_min(tokens, ["field", "token"], "original_row_index", "first_index", "rows")
     return (members.filter((F.col("rows") >= 2) & (F.col("original_row_index") != F.col("first_index")))
             .select(F.col("original_row_index").alias("src"), F.col("first_index").alias("dst"))
             .distinct())

@@ -1,86 +1,45 @@
-"""Attaching a per-key aggregate back to the rows of each key when a few keys hold most rows.
+"""Attaching a per-key aggregate back to the rows of each key when one key may hold most rows.
 
-The linkage jobs repeatedly aggregate rows by a key (a token, a vertex, a cluster label) and then
-join the one-row-per-key result back to every row of that key. A shared switchboard number or
-mailbox can hold a third of all rows, so a plain shuffle join would send all of them to one task.
+The linkage jobs repeatedly aggregate rows by a key (a token, a vertex, a cluster label) and then need
+the result on every row of that key. A shared switchboard number or mailbox can hold a third of all
+rows, so a plain shuffle join on the key would send all of them to one task.
 
-Keys whose row count exceeds ``hot_rows`` are split: their rows get a salt in ``[0, n)`` with
-``n = ceil(count / hot_rows)``, and their single aggregate row is copied once per salt, so each
-task joins at most about ``hot_rows`` rows of a key. The list of split keys is broadcast; it is cut
-to the ``max_hot`` largest keys, which bounds its size whatever the data. Keys past that cut hold
-fewer rows than the cut-off keys and go through the ordinary join.
+Every row therefore gets a salt in ``[0, SALTS)`` from its own values. The wide step is always a join
+on ``(key, salt)``; only the per-``(key, salt)`` summary, at most ``SALTS`` rows for a key, meets on the
+key alone. The plan is the same for every input: there is no threshold, no list of hot keys and no
+broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordweave.session import HOT_KEY_ROWS_CONF, MAX_HOT_KEYS_CONF, int_conf
+# A key's rows are spread over this many tasks, and its summary has at most this many rows.
+SALTS = 64
+_SALT = "_salt"
 
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_HOT = 10_000
 
+def _salt(*values: str) -> Column:
+    return F.pmod(F.xxhash64(*values), F.lit(SALTS)).cast("int")
 
-def join_per_key(
-    rows: DataFrame,
-    per_key: DataFrame,
-    keys: Sequence[str],
-    count_col: str,
-    hot_rows: int | None = None,
-    max_hot: int | None = None,
-    max_key_rows: int | None = None,
-) -> DataFrame:
-    """Inner-join ``rows`` to ``per_key`` (one row per key) on ``keys``, splitting hot keys.
 
-    ``per_key[count_col]`` must be the number of ``rows`` carrying that key. ``max_key_rows`` is an
-    upper bound on that count known to the caller (a key cannot hold more rows than the input
-    has); when it is within ``hot_rows`` no key can be hot and the plain join is used.
-    """
-    spark = rows.sparkSession
-    hot_rows = hot_rows or int_conf(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_ROWS)
-    max_hot = max_hot or int_conf(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT)
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join ``rows`` to ``per_key`` (one row per key) on ``keys``, whatever a key's share of ``rows``."""
     keys = list(keys)
-    if max_key_rows is not None and max_key_rows <= hot_rows:
-        return rows.join(per_key, keys)
-    hot = (per_key.filter(F.col(count_col) > hot_rows)
-           .orderBy(F.col(count_col).desc())
-           .limit(max_hot)
-           .select(*keys, F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("int").alias("_salts")))
-    hot = F.broadcast(hot)
+    salted = rows.withColumn(_SALT, _salt(*rows.columns))
+    per_slot = salted.select(*keys, _SALT).distinct().join(per_key, keys)
+    return salted.join(per_slot, [*keys, _SALT]).drop(_SALT)
 
-    row_cols = [c for c in rows.columns if c not in keys]
-    spread = F.xxhash64(*[F.col(c) for c in row_cols]) if row_cols else F.lit(0)
-    salted_rows = (rows.join(hot, keys, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                               .otherwise(F.pmod(spread, F.col("_salts"))).cast("int"))
-                   .drop("_salts"))
-    salted_keys = (per_key.join(hot, keys, "left")
-                   .withColumn("_salt", F.explode(
-                       F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-                       .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
-                   .drop("_salts"))
-    return salted_rows.join(salted_keys, [*keys, "_salt"]).drop("_salt")
 
-
-def keys_can_be_hot(spark, max_key_rows: int | None, hot_rows: int | None = None) -> bool:
-    """False when no key can hold more than ``hot_rows`` rows, given the caller's upper bound."""
-    hot_rows = hot_rows or int_conf(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_ROWS)
-    return max_key_rows is None or max_key_rows > hot_rows
-
-
-def with_group_min(rows: DataFrame, key: str | Sequence[str], value: str, out: str, count_out: str,
-                   max_key_rows: int | None = None) -> DataFrame:
-    """``rows`` plus the minimum of ``value`` and the row count over rows sharing ``key``.
-
-    When no key can be hot this is one window over a hash partitioning by ``key``; otherwise the
-    minimum is aggregated (with map-side partial aggregation) and joined back with hot keys split.
-    """
+def with_group_min(rows: DataFrame, key: str | Sequence[str], value: str, out: str, count_out: str) -> DataFrame:
+    """``rows`` plus the minimum of ``value`` and the row count over rows sharing ``key``."""
     keys = [key] if isinstance(key, str) else list(key)
-    if not keys_can_be_hot(rows.sparkSession, max_key_rows):
-        w = Window.partitionBy(*keys)
-        return rows.withColumns({out: F.min(value).over(w), count_out: F.count(F.lit(1)).over(w)})
-    per_key = rows.groupBy(*keys).agg(F.min(value).alias(out), F.count(F.lit(1)).alias(count_out))
-    return join_per_key(rows, per_key, keys, count_out, max_key_rows=max_key_rows)
+    salted = rows.withColumn(_SALT, _salt(value))
+    whole_key = Window.partitionBy(*keys)
+    per_slot = (salted.groupBy(*keys, _SALT).agg(F.min(value).alias("_min"), F.count(F.lit(1)).alias("_rows"))
+                .select(*keys, _SALT, F.min("_min").over(whole_key).alias(out),
+                        F.sum("_rows").over(whole_key).alias(count_out)))
+    return salted.join(per_slot, [*keys, _SALT]).drop(_SALT)

@@ -6,10 +6,10 @@ Plan shape, with the shuffles it needs:
 2. Each source's order column and the few columns that make tokens are numbered densely in file
    order (a sort of narrow rows, checkpointed).
 3. Tokens are unpivoted in one pass, grouped by ``(field, token)`` with partial aggregation, and each
-   group is linked to its first row (star edges, hot tokens split over many tasks).
+   group is linked to its first row (star edges, each token's rows spread over many tasks).
 4. Connected components by large-star/small-star rounds, each checkpointed.
 5. Components are numbered by their smallest row (again a sorted, checkpointed narrow table) and
-   the numbers are joined back to member rows, splitting hot clusters.
+   the numbers are joined back to member rows, each cluster spread over many tasks.
 6. The per-row result (narrow) is joined to the wide source rows once, on the order column.
 
 Only step 6 moves wide rows; free-text columns such as notes are read in that pass alone.
@@ -108,8 +108,7 @@ def number_rows(sources: Sequence[ContactSource], area_codes: Iterable[str],
     return indexed, offsets, start
 
 
-def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int,
-                 max_key_rows: int | None = None) -> DataFrame:
+def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int) -> DataFrame:
     """Number qualifying components and mark duplicates: ``(original_row_index, cluster_id, is_duplicate)``.
 
     Internal mode: every component gets a number and all rows but the smallest are duplicates.
@@ -117,15 +116,14 @@ def cluster_rows(labels: DataFrame, mode: str, first_source_rows: int,
     source rows are duplicates. Rows of the first source are those below ``first_source_rows``.
     """
     idx = F.col(INDEX)
-    comps = labels.groupBy("label").agg(
-        F.count(F.lit(1)).alias("size"), F.max(INDEX).alias("_last"))
+    comps = labels.groupBy("label").agg(F.max(INDEX).alias("_last"))
     if mode == "cross":
         qualifying = comps.filter((F.col("label") < first_source_rows) & (F.col("_last") >= first_source_rows))
     else:
         qualifying = comps
-    numbers = dense_index(qualifying.select("label", "size"), ["label"], "cluster_no", start=1)
+    numbers = dense_index(qualifying.select("label"), ["label"], "cluster_no", start=1)
     # Rows of components without a number (cross mode, one source only) drop out of the inner join.
-    members = join_per_key(labels, numbers, ["label"], "size", max_key_rows=max_key_rows)
+    members = join_per_key(labels, numbers, ["label"])
     duplicate = (idx >= first_source_rows) if mode == "cross" else (idx != F.col("label"))
     return members.select(INDEX, cluster_id_text(F.col("cluster_no")).alias("cluster_id"),
                           duplicate.alias("is_duplicate"), "label")
@@ -158,10 +156,9 @@ def link_numbered(numbered: tuple[list[DataFrame], list[int], int], sources: Seq
     tokens = match_tokens(graph_rows, match_fields, free_domains)
     # Star edges of one field are already stars around each group's first row.
     one_field = len({f for f in match_fields if f in MATCH_FIELDS}) == 1
-    labels = connected_components(star_edges(tokens, max_key_rows=total_rows), max_key_rows=total_rows,
-                                  already_stars=one_field)
+    labels = connected_components(star_edges(tokens), already_stars=one_field)
     first_rows = offsets[1] if len(offsets) > 1 else (1 << 62)
-    marks = cut_lineage(cluster_rows(labels, mode, first_rows, max_key_rows=total_rows))
+    marks = cut_lineage(cluster_rows(labels, mode, first_rows))
     keyed = []
     for part in indexed:
         keyed.append(part.join(marks, INDEX, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordweave.functions.headers import MATCH_FIELDS
+from recordweave.operators.cleansing import cleanse
 from recordweave.operators.components import connected_components as components
 from recordweave.operators.indexing import dense_index
 from recordweave.operators.linkage import INDEX, match_tokens as unpivot_tokens, star_edges as link_edges
@@ -122,32 +123,37 @@ def cross_source_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return keys.filter(F.col("cluster_id").isNotNull()).select(INDEX, "source_file", "cluster_id", "is_duplicate")
 
 
-def master_tokens(t: ContactTables, fields: Sequence[str] = ALL_FIELDS) -> tuple[DataFrame, int]:
-    """``(original_row_index, field, token)`` for the master list, and the master row count."""
-    indexed, _, total = number_rows([t.master_source()], t.area_codes)
-    return unpivot_tokens(indexed[0], fields, t.free_domains), total
+def master_tokens(t: ContactTables, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """``(original_row_index, field, token)`` for the master list."""
+    indexed, _, _ = number_rows([t.master_source()], t.area_codes)
+    return unpivot_tokens(indexed[0], fields, t.free_domains)
+
+
+def unnumbered_master_tokens(t: ContactTables) -> DataFrame:
+    """``(field, token)`` for the master list in one scan: counting tokens needs no row numbers."""
+    source = t.master_source()
+    cleansed = cleanse(source.rows, t.area_codes, source.field_mapping())
+    return unpivot_tokens(cleansed, ALL_FIELDS, t.free_domains, index_col=source.order_by).drop(INDEX)
 
 
 def match_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every master row's tokens for all six fields."""
-    return master_tokens(ContactTables(spark, folder))[0]
+    return master_tokens(ContactTables(spark, folder))
 
 
 def token_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens held by two or more master rows, with group size and first row."""
-    return group_tokens(master_tokens(ContactTables(spark, folder))[0])
+    return group_tokens(master_tokens(ContactTables(spark, folder)))
 
 
 def star_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges linking each row of a token group to the group's first row."""
-    tokens, total = master_tokens(ContactTables(spark, folder))
-    return link_edges(tokens, max_key_rows=total)
+    return link_edges(master_tokens(ContactTables(spark, folder)))
 
 
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked master row with the smallest row index of its component."""
-    tokens, total = master_tokens(ContactTables(spark, folder))
-    return components(link_edges(tokens, max_key_rows=total), max_key_rows=total)
+    return components(link_edges(master_tokens(ContactTables(spark, folder))))
 
 
 def number_components(labels: DataFrame) -> DataFrame:
@@ -160,8 +166,7 @@ def number_components(labels: DataFrame) -> DataFrame:
 
 def cluster_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """Components of the six-field linkage numbered in order of their oldest row."""
-    tokens, total = master_tokens(ContactTables(spark, folder))
-    return number_components(components(link_edges(tokens, max_key_rows=total), max_key_rows=total))
+    return number_components(components(link_edges(master_tokens(ContactTables(spark, folder)))))
 
 
 def hot_tokens_top20(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +175,7 @@ def hot_tokens_top20(spark: SparkSession, folder: str) -> DataFrame:
     The per-field top-k runs as a window limit, which Spark applies inside each partition before the
     shuffle, so only twenty rows per field per partition move.
     """
-    tokens = master_tokens(ContactTables(spark, folder))[0]
+    tokens = unnumbered_master_tokens(ContactTables(spark, folder))
     counts = tokens.groupBy("field", "token").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("field").orderBy(F.col("rows").desc(), F.col("token").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 20)
@@ -179,7 +184,7 @@ def hot_tokens_top20(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct tokens per field (HyperLogLog++, about 1 % standard error)."""
-    tokens = master_tokens(ContactTables(spark, folder))[0]
+    tokens = unnumbered_master_tokens(ContactTables(spark, folder))
     fields = spark.createDataFrame([(f,) for f in ALL_FIELDS], "field string")
     est = tokens.groupBy("field").agg(F.approx_count_distinct("token", rsd=0.01).cast("long").alias("approx_distinct"))
     return fields.join(F.broadcast(est), "field", "left").select(

@@ -14,8 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "recordweave.output.dir"
-HOT_KEY_ROWS_CONF = "recordweave.hotKeyRows"
-MAX_HOT_KEYS_CONF = "recordweave.maxHotKeys"
 
 # Settings every job relies on; applied when a session is built by this package.
 RECOMMENDED_CONF = {
@@ -97,11 +95,6 @@ def drop_written(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-def int_conf(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value else default
-
-
 def join_path(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])

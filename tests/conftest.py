@@ -28,11 +28,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture
-def hot_keys(spark):
-    """Treat every key held by more than two rows as hot, so the salted join path runs."""
-    spark.conf.set("recordweave.hotKeyRows", "2")
-    yield
-    spark.conf.unset("recordweave.hotKeyRows")

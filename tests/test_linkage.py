@@ -49,7 +49,7 @@ def test_components_match_union_find(spark, seed):
     assert got == expected
 
 
-def test_components_with_hot_vertices_salted(spark, hot_keys):
+def test_components_with_hub_vertices(spark):
     edges = [(0, i) for i in range(1, 40)] + [(39, i) for i in range(40, 70)] + [(100, 101)]
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r[0]: r[1] for r in connected_components(df).collect()}
@@ -69,10 +69,10 @@ def test_dense_index_is_gap_free_in_order(spark):
     assert [i for _, i in rows] == list(range(10, 5010))
 
 
-def test_join_per_key_salted_equals_plain(spark, hot_keys):
+def test_join_per_key_equals_plain_join(spark):
     rows = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(90)], "i long, key string")
     per_key = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("i").alias("first"))
-    salted = sorted(tuple(r) for r in join_per_key(rows, per_key, ["key"], "n").collect())
+    salted = sorted(tuple(r) for r in join_per_key(rows, per_key, ["key"]).collect())
     plain = sorted(tuple(r) for r in rows.join(per_key, "key").select("key", "i", "n", "first").collect())
     assert salted == plain
 
@@ -112,7 +112,7 @@ def test_cross_marks_only_second_source(spark):
                    ("File 2", 2, "CLUST_00001", True), ("File 2", 3, None, False), ("File 2", 4, None, False)]
 
 
-def test_hot_token_salting_gives_same_clusters(spark, hot_keys):
+def test_token_held_by_half_the_rows_gives_one_cluster(spark):
     rows = [(i, "X", "Y", "4155550100" if i % 2 else f"41555501{i:02d}", f"u{i % 5}@test.com") for i in range(40)]
     df = spark.createDataFrame(rows, CONTACT)
     out = deduplicate([ContactSource(df, "row_no")], area_codes=CODES)
@@ -127,7 +127,7 @@ def test_unknown_mode_is_rejected(spark):
         deduplicate([ContactSource(df, "row_no")], mode="fuzzy", area_codes=CODES)
 
 
-def test_incremental_update_equals_full_components(spark, hot_keys):
+def test_incremental_update_equals_full_components(spark):
     from recordweave.operators.incremental import update_components
 
     def tokens(rows):
