@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordweave.llm.columns import free_name
 from recordweave.session import cut_lineage
 
-MAX_SHARE = 0.2
+MAX_SHARE = 0.05
 MIN_PAGES = 10
 
 # Elements that start a new line of text when a page is shown.
@@ -45,10 +45,13 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str, max_share: float
     # The null entry stands for the page itself, so that one count gives the pages per line and per site.
     keys = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(F.transform(
         F.coalesce(lines, F.array().cast("array<string>")), _line_key)))
-    counts = (pages.select(F.col(site_col).alias("site"), F.explode(keys).alias("line"))
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")))
+    # Copies of a page count once; otherwise a text with many copies would itself look like boilerplate.
+    different = pages.select(F.col(site_col).alias("site"), keys.alias("lines")).distinct()
+    counts = cut_lineage(different.select("site", F.explode("lines").alias("line"))
+                         .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
+                         .filter(F.col("line").isNull() | (F.col("pages") >= min_pages)))
     totals = counts.filter("line is null").select(F.col("site").alias("of"), F.col("pages").alias("all_pages"))
-    shared = counts.filter((F.col("line").isNotNull()) & (F.col("pages") >= min_pages))
+    shared = counts.filter("line is not null")
     return (shared.join(totals, F.col("site").eqNullSafe(F.col("of")))
             .filter(F.col("pages") > max_share * F.col("all_pages"))
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
@@ -59,8 +62,8 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ma
     """``pages`` with its boilerplate lines taken out of ``text_col``; every row stays.
 
     A line goes when more than ``max_share`` of the site's pages hold it and at least ``min_pages`` do, so
-    that a site of a few pages loses nothing. Lines are compared without outer spaces, a page counts once
-    however often it repeats a line, and blank lines stay. Rows with a null site form one site; a null text
+    that a site of a few pages loses nothing. Pages with the same lines count as one page. Lines are compared
+    without outer spaces, a page counts once however often it repeats a line, and blank lines stay. Rows with a null site form one site; a null text
     stays null and a page of nothing but boilerplate ends up empty. ``dropped_col`` adds the number of lines
     taken out. Two lines of a site share a 64-bit hash with a chance of about one in 10^19 per pair.
     """

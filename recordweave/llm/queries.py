@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordweave.functions.cleanse import clean_website
 from recordweave.llm import (boilerplate_lines, class_model, exact_copies, licence_scan, mixing, near_copies, packing,
                              perplexity_filter, sharding, token_counts)
+from recordweave.session import cut_lineage
 from recordweave.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -34,8 +35,9 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_text_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every web page without the lines that its host repeats on many pages."""
-    pages = read_table(spark, folder, "pages").select(
-        "page_id", clean_website("url").alias("host"), boilerplate_lines.html_lines(F.col("html")).alias("text"))
+    # The text is read twice, once to count lines and once to clean it, but the HTML is only taken apart once.
+    pages = cut_lineage(read_table(spark, folder, "pages").select(
+        "page_id", clean_website("url").alias("host"), boilerplate_lines.html_lines(F.col("html")).alias("text")))
     return boilerplate_lines.drop_boilerplate(pages, "host", dropped_col="lines_dropped")
 
 

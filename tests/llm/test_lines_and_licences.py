@@ -11,6 +11,7 @@ def test_only_lines_frequent_on_their_own_site_go(spark):
             for i in range(40)]
     rows += [(100 + i, "other", f"Home | About\nnews {i}" if i == 0 else f"news {i}", 1) for i in range(30)]
     rows += [(200 + i, "small", "the same\nthree pages", 1) for i in range(3)]
+    rows += [(500 + i, "mirror", "a notice\nwith many copies" if i < 30 else f"own text {i}", 1) for i in range(60)]
     rows += [(300 + i, None, f"Cookies\nnull {i}", 1) for i in range(12)] + [(400, "big", None, 1), (401, None, "", 1)]
     pages = spark.createDataFrame(rows, "page_id long, site string, text string, pages int")
     got = {r.page_id: (r.text, r.lines) for r in
@@ -21,6 +22,7 @@ def test_only_lines_frequent_on_their_own_site_go(spark):
     assert got[100] == ("Home | About\nnews 0", 0)
     assert got[200] == ("the same\nthree pages", 0)
     assert got[300] == ("null 0", 1)
+    assert got[500] == ("a notice\nwith many copies", 0)
     assert got[400] == (None, 0) and got[401] == ("", 0)
 
 
