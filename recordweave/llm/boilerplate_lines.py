@@ -27,12 +27,13 @@ ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " "
 def html_lines(html: Column) -> Column:
     """The text of a web page with one line per block element; scripts, styles and comments are left out."""
     text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "")
-    text = F.regexp_replace(text, r"\s+", " ")
+    for line_break in "\n\r":
+        text = F.replace(text, F.lit(line_break), F.lit(" "))
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit("\n "))
+    return F.trim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), F.lit("\n "))
 
 
 def _line_key(line: Column) -> Column:
