@@ -24,7 +24,7 @@ CUT = re.compile(r" (?=\S)").split
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces that a worker remembers; longer pieces are rare and not kept.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 CACHED_LENGTH = 64
 
 

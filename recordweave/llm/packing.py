@@ -24,7 +24,7 @@ from recordweave.llm.byte_bpe import CUT, PieceCache, text_encoder
 
 ID_BYTES = 4
 # Remainders kept at hand in a task, and bytes of ids in one batch of results.
-PIECES_AT_HAND = 20_000
+PIECES_AT_HAND = 5_000
 BATCH_BYTES = 4 << 20
 
 # A piece of a document: (document id, first token, ids, tokens of the document).
