@@ -31,7 +31,7 @@ COMPANY_PUNCTUATION = r".,\-_&()\[\]\"'"
 LEGAL_SUFFIXES = ("llc", "inc", "corp", "co", "ltd", "limited", "corporation", "incorporated")
 
 # Characters that make up a word when legal suffixes are matched as whole words.
-WORD_CHAR = r"[\p{L}\p{M}\p{Nd}_]"
+WORD_CHAR = r"[\p{L}\p{Nd}_]"
 
 _OUTER_SPACE = rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z"
 _SUFFIX_WORDS = rf"(?<!{WORD_CHAR})(?:{'|'.join(LEGAL_SUFFIXES)})(?!{WORD_CHAR})"
@@ -73,7 +73,7 @@ def clean_website(raw: Column | str, strip_query: bool = False) -> Column:
     folded = strip_space(F.lower(text(raw)))
     no_scheme = F.regexp_replace(folded, r"\Ahttps?://", "")
     no_www = F.regexp_replace(no_scheme, r"\Awww\.", "")
-    host = F.regexp_replace(no_www, r"(?d)/.*\z", "")
+    host = F.regexp_replace(no_www, r"(?s)/.*\z", "")
     return F.regexp_replace(host, r"(?s)[?#].*\z", "") if strip_query else host
 
 

@@ -5,8 +5,9 @@ These run on the Spark driver over column names and user options only; no rows p
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 # Header keywords per standard field, in the order fields are resolved.
 FIELD_KEYWORDS: dict[str, tuple[str, ...]] = {
@@ -24,49 +25,28 @@ MATCH_FIELDS = ("email", "phone", "website", "company", "name", "domain")
 DEFAULT_MATCH_FIELDS = ("email", "phone")
 
 MODES = ("internal", "cross")
-SELECTION_MODES = ("keep_oldest", "keep_newest", "keep_all", "custom")
 
 
-def _normalise_header(name: str) -> str:
-    return name.lower().replace("_", "").replace(" ", "")
+def _header_pattern(keywords: Sequence[str]) -> re.Pattern[str]:
+    """Headers that are one of the keywords, or begin with one of more than three characters."""
+    return re.compile("|".join(f"{k}.*" if len(k) > 3 else k for k in keywords), re.DOTALL)
 
 
-def _matches(header: str, keyword: str) -> bool:
-    return header == keyword or (len(keyword) > 3 and header.startswith(keyword))
+HEADER_PATTERNS = {field: _header_pattern(keywords) for field, keywords in FIELD_KEYWORDS.items()}
 
 
-def map_columns(columns: Sequence[str]) -> dict[str, str]:
-    """Find the header holding each standard field.
+def map_columns(columns: Sequence[str], chosen: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Which column holds each standard field: the leftmost whose header names the field.
 
-    A header matches a field when, lower-cased and without '_' and spaces, it equals one of the
-    field's keywords or starts with a keyword longer than three characters. The first matching
-    header in column order wins; one header may serve several fields. Without a first-name column,
-    a full-name column stands in for it.
+    Case, spaces and underscores in headers do not count, and one column may hold several fields.
+    ``chosen`` fixes the column of some fields, whatever its header. A table with full names only
+    uses them as first names.
     """
-    normalised = [_normalise_header(c) for c in columns]
-    mapping: dict[str, str] = {}
-    for field, keywords in FIELD_KEYWORDS.items():
-        for original, header in zip(columns, normalised):
-            if any(_matches(header, k) for k in keywords):
-                mapping[field] = original
-                break
-    if "first_name" not in mapping and "name" in mapping:
-        mapping["first_name"] = mapping["name"]
-    return mapping
-
-
-def parse_match_fields(text: str | None) -> list[str]:
-    """Split a comma list of field names: items trimmed, empty items dropped, order and case kept.
-
-    A null list means the default fields. Names outside MATCH_FIELDS are kept; they match nothing.
-    """
-    if text is None:
-        return list(DEFAULT_MATCH_FIELDS)
-    return [item.strip() for item in text.split(",") if item.strip()]
-
-
-def unknown_fields(fields: Sequence[str]) -> list[str]:
-    return [f for f in fields if f not in MATCH_FIELDS]
+    found = {field: next((c for c in columns if pattern.fullmatch(re.sub("[ _]", "", c.lower()))), None)
+             for field, pattern in HEADER_PATTERNS.items()}
+    found |= chosen or {}
+    found["first_name"] = found["first_name"] or found["name"]
+    return {field: column for field, column in found.items() if column}
 
 
 def _decimal_value(item: str) -> int | None:
@@ -85,16 +65,3 @@ def parse_row_list(text: str | None) -> list[int]:
         return []
     values = [_decimal_value(item) for item in text.split(",")]
     return [v for v in values if v is not None]
-
-
-def resolve_selection(selection_mode: str | None, exclude_rows: str | None) -> str:
-    """The survivorship rule a request runs: unknown rules and a custom rule without a list keep the oldest."""
-    if selection_mode not in SELECTION_MODES:
-        return "keep_oldest"
-    if selection_mode == "custom" and not exclude_rows:
-        return "keep_oldest"
-    return selection_mode
-
-
-def mode_is_valid(mode: str | None) -> bool:
-    return mode is None or mode in MODES

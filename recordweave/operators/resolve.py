@@ -125,7 +125,7 @@ def page(df: DataFrame, page_no: int, limit: int = 100) -> DataFrame:
         raise ValueError("page must be >= 0 and limit > 0")
     lo = page_no * limit
     total = df.count()
-    rows = df.filter((F.col(INDEX) >= lo) & (F.col(INDEX) < lo + limit))
+    rows = df.filter((F.col(INDEX) >= lo) & (F.col(INDEX) < lo + limit)).orderBy(INDEX)
     return rows.withColumns({
         "total_rows": F.lit(total).cast("long"),
         "page_count": F.lit(-(-total // limit)).cast("long"),

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from recordweave.session import join_path
 
 
+# Raw values are written as they are, outer white space included; timestamps as text in a fixed format.
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_snapshot(df: DataFrame, folder: str, mode: str, file1_cols: Sequence[str],
                    file2_cols: Sequence[str] = (), sort_by: str = "original_row_index") -> DataFrame:
     """Write ``df`` and its metadata under ``folder`` (overwriting a previous attempt); return the snapshot.
@@ -46,8 +51,6 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     A range-partitioned sort keeps the write parallel; part files are in order by name.
     """
     out = df.orderBy(*order_by) if order_by else df
-    # Booleans and timestamps are written as text in a fixed format.
-    out.write.mode("overwrite").option("header", True).option("escape", '"').option(
-        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    out.write.mode("overwrite").option("header", True).options(**CSV_FORMAT).csv(path)
 
 

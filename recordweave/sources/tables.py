@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordweave.session import join_path
+from recordweave.session import cut_lineage, join_path
 
 MASTER = "crm_master"
 LEADS = "lead_submissions"
@@ -39,11 +39,12 @@ def with_file_order(df: DataFrame, out_col: str = "file_order") -> DataFrame:
     """Add a sortable key giving each row's position in its files: (file path, split start, position).
 
     For sources without an order column, such as uploaded CSV files. Rows of one split keep their
-    order in the key's last part, so sorting by the key reproduces the order of lines in the files.
+    order in the key's last part, so sorting by the key reproduces the order of lines in the files. How
+    files are split can change between reads, so the keyed rows are written once and read from there.
     """
-    return df.withColumn(out_col, F.struct(
+    return cut_lineage(df.withColumn(out_col, F.struct(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position")))
+        F.monotonically_increasing_id().alias("position"))))
 
 
 def lookup_values(df: DataFrame, column: str, max_items: int = MAX_LOOKUP_ITEMS) -> list[str]:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordweave.functions import cleanse as C
-from recordweave.functions.headers import map_columns, parse_match_fields, parse_row_list, resolve_selection
+from recordweave.functions.headers import map_columns, parse_row_list
 
 NBSP = " "
 
@@ -115,13 +115,8 @@ def test_phone_flags(spark):
 
 
 def test_option_parsing():
-    assert parse_match_fields(None) == ["email", "phone"]
-    assert parse_match_fields(" EMAIL ,, phone ,") == ["EMAIL", "phone"]
     assert parse_row_list("0, 5,abc,7.5, 12,-3,,٣") == [0, 5, 12, 3]
     assert parse_row_list("") == []
-    assert resolve_selection("custom", "") == "keep_oldest"
-    assert resolve_selection("KEEP_OLDEST", None) == "keep_oldest"
-    assert resolve_selection("keep_newest", None) == "keep_newest"
 
 
 def test_optional_website_and_company_forms(spark):

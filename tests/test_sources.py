@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from recordweave.plans.dedup import ContactSource, deduplicate
+from recordweave.sources.snapshot import write_csv
 from recordweave.sources.tables import read_contacts_csv, row_estimate, with_file_order
 
 
@@ -42,3 +43,24 @@ def test_csv_master_and_leads_by_file_order(spark):
         (4, "File 2", "6505550100", None, False),
     ]
     assert row_estimate(m).first()["approx_rows"] == 3
+
+
+def test_csv_export_keeps_raw_values(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="recordweave-csv-"), "out")
+    rows = [(1, "  Ana\t"), (2, 'say "hi", Bo'), (3, "two\nlines "), (4, None)]
+    write_csv(spark.createDataFrame(rows, "row_no long, first_name string"), folder, ["row_no"])
+    back = (spark.read.options(header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False,
+                               ignoreTrailingWhiteSpace=False).csv(folder))
+    assert sorted((int(r.row_no), r.first_name) for r in back.collect()) == rows
+
+
+def test_file_order_keeps_every_row_when_splits_change(spark):
+    folder = tempfile.mkdtemp(prefix="recordweave-csv-")
+    path = write(folder, "many.csv", ["email,phone", *[f"u{i}@x.example,{i}" for i in range(3000)]])
+    keyed = with_file_order(read_contacts_csv(spark, path))
+    first = keyed.select("file_order", "email").collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert keyed.join(spark.createDataFrame(first, keyed.select("file_order", "email").schema), ["file_order", "email"]).count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
