@@ -18,27 +18,26 @@ from pyspark.sql import functions as F
 
 from recordweave.llm.byte_bpe import CACHED_LENGTH, CUT, PieceCache, text_encoder
 
-# The first tier: its size, and the share of documents whose pieces are counted to fill it. Both decide speed only.
+# Size of the first tier, and of the list that every task hands on to fill it. It decides speed only.
 FREQUENT_PIECES = 100_000
-SAMPLE_SHARE = 0.01
 
 
 def _piece_counts(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
     for batch in texts:
-        for text in batch.column(0).to_pylist():
-            counts.update(p for p in CUT(text or "")[1:] if len(p) <= CACHED_LENGTH)
-        if len(counts) > 4 * FREQUENT_PIECES:
-            counts = Counter(dict(counts.most_common(FREQUENT_PIECES)))
-    top = counts.most_common(FREQUENT_PIECES)
+        for text in batch.column(0):
+            counts.update(CUT(text.as_py() or "")[1:])
+            if len(counts) > 4 * FREQUENT_PIECES:
+                counts = Counter(dict(counts.most_common(FREQUENT_PIECES)))
+    # A piece that a task met once saves nobody a look at the merges.
+    top = [(piece, n) for piece, n in counts.most_common(FREQUENT_PIECES) if n > 1 and len(piece) <= CACHED_LENGTH]
     yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()),
                                       pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
 
 
 def frequent_pieces(docs: DataFrame, text_col: str, tokenizer: str) -> dict[str, int]:
     """Tokens of the most frequent pieces: at most FREQUENT_PIECES entries of at most CACHED_LENGTH characters."""
-    sample = docs.select(F.col(text_col)).sample(SAMPLE_SHARE, seed=1)
-    top = (sample.mapInArrow(_piece_counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    top = (docs.select(F.col(text_col)).mapInArrow(_piece_counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES).select("piece").toArrow())
     lengths = PieceCache(text_encoder(tokenizer), len)
     return {piece: lengths[piece] for piece in top.column(0).to_pylist()}
