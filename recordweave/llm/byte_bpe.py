@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import Any
 
 import tiktoken
@@ -59,13 +59,19 @@ class TextEncoder:
 
     def __init__(self, content: str) -> None:
         spec = json.loads(content)
-        self.library = Tokenizer.from_str(content)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.content = content
         self.added = [t["content"] for t in spec["added_tokens"]]
         ranks = _merge_ranks(spec)
         self.merges = ranks and tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """Built when a text first needs it, because most workers never do."""
+        tokenizer = Tokenizer.from_str(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
