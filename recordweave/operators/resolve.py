@@ -95,6 +95,15 @@ def row_state(df: DataFrame) -> F.Column:
             .when(F.col("cluster_id").isNotNull(), "Keep Master").otherwise("Unique"))
 
 
+def value_status(phone: F.Column, email: F.Column) -> tuple[F.Column, F.Column]:
+    """Status labels of a row's raw phone and e-mail: 'Invalid', 'Cleansed' (phones only) or null."""
+    present_phone = phone.isNotNull() & (phone != "")
+    present_email = email.isNotNull() & (email != "")
+    return (F.when(~F.col("is_valid_phone") & present_phone, "Invalid")
+            .when(F.col("is_altered_phone") & F.col("is_valid_phone"), "Cleansed"),
+            F.when(~F.col("is_valid_email") & present_email, "Invalid"))
+
+
 def review_grid(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Side-by-side review rows: state, raw and cleansed values, and cell status labels."""
     def raw(field: str) -> F.Column:
@@ -102,11 +111,7 @@ def review_grid(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
         return F.col(name).cast("string") if name else F.lit(None).cast("string")
 
     phone, email = raw("phone"), raw("email")
-    present_phone = phone.isNotNull() & (phone != "")
-    present_email = email.isNotNull() & (email != "")
-    phone_status = (F.when(~F.col("is_valid_phone") & present_phone, "Invalid")
-                    .when(F.col("is_altered_phone") & F.col("is_valid_phone"), "Cleansed"))
-    email_status = F.when(~F.col("is_valid_email") & present_email, "Invalid")
+    phone_status, email_status = value_status(phone, email)
     return df.select(
         INDEX, "source_file", "cluster_id", row_state(df).alias("state"),
         phone.alias("phone"), "clean_phone", phone_status.alias("phone_status"),

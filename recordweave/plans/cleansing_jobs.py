@@ -120,7 +120,7 @@ def cleanse_master(spark: SparkSession, folder: str) -> DataFrame:
     """Master rows with row number, cleansed values and flags, written as the cleansed master table."""
     t = ContactTables(spark, folder)
     out = _cleanse_with_index(t.master_source(), "File 1", t.area_codes)
-    target = join_path(t.job_folder("cleanse_master"), "table")
+    target = join_path(t.run_folder("cleanse_master"), "table")
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -129,7 +129,7 @@ def cleanse_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Landed leads (headers mapped by name) with cleansed values and flags, written as a table."""
     t = ContactTables(spark, folder)
     out = _cleanse_with_index(t.leads_source(), "File 2", t.area_codes)
-    target = join_path(t.job_folder("cleanse_leads"), "table")
+    target = join_path(t.run_folder("cleanse_leads"), "table")
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

@@ -1,8 +1,7 @@
 """De-duplication runs and their linkage stages as jobs over the contact tables.
 
-A full run writes its result as a snapshot (Parquet) with the run's metadata beside it, under a
-folder that depends only on the job and the input folder, so a rerun after a failure overwrites
-the same snapshot. Key-only jobs (one match field, linkage stages) skip the wide rows entirely.
+A full run writes its result as a snapshot (Parquet) with the run's metadata beside it, in a
+folder of its own, so later runs leave earlier results readable. Key-only jobs (one match field, linkage stages) skip the wide rows entirely.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def run_and_save(t: ContactTables, job: str, sources: Sequence[ContactSource], m
     """Run a de-duplication, save the snapshot and metadata for ``job``, and return the snapshot."""
     result = link(sources, mode, fields, t.area_codes, t.free_domains)
     file2_cols = sources[1].rows.columns if len(sources) > 1 else []
-    return write_snapshot(attach(result), t.job_folder(job), mode, sources[0].rows.columns, file2_cols)
+    return write_snapshot(attach(result), t.run_folder(job), mode, sources[0].rows.columns, file2_cols)
 
 
 def master_run(t: ContactTables) -> DataFrame:

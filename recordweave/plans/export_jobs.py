@@ -21,7 +21,7 @@ INDEX = "original_row_index"
 
 
 def _export(t: ContactTables, job: str, rows: DataFrame, order_by: list[str]) -> DataFrame:
-    write_csv(rows, join_path(t.job_folder(job), "csv"), order_by)
+    write_csv(rows, join_path(t.run_folder(job), "csv"), order_by)
     return rows
 
 
@@ -39,7 +39,7 @@ def _master_export(spark: SparkSession, folder: str, job: str, kind: str, select
 def _cross_export(spark: SparkSession, folder: str, job: str, kind: str, selection: str) -> DataFrame:
     t = ContactTables(spark, folder)
     snapshot = cross_run(t)
-    meta = read_metadata(spark, join_path(t.job_folder("dedup_cross_master_leads")))
+    meta = read_metadata(spark, join_path(t.run_folder("dedup_cross_master_leads")))
     file2_cols = meta.get("file2_cols", [])
     if kind == "clean":
         rows = resolve.clean_export(snapshot, "cross", selection, None, file2_cols)

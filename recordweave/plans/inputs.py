@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ class ContactTables:
 
     spark: SparkSession
     folder: str
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     _codes: list[str] | None = field(default=None, repr=False)
     _free: list[str] | None = field(default=None, repr=False)
 
@@ -55,6 +57,10 @@ class ContactTables:
         return ContactSource(self.leads, T.ORDER_COLUMN[T.LEADS])
 
     def job_folder(self, job: str) -> str:
-        """Output folder of ``job`` over this input folder; the same on every rerun, so reruns overwrite."""
+        """Folder of ``job`` over this input folder; the same in every session, so that a stream can resume."""
         digest = hashlib.sha1(self.folder.rstrip("/").encode()).hexdigest()[:12]
         return join_path(output_root(self.spark), job, digest)
+
+    def run_folder(self, job: str) -> str:
+        """Output folder of this run of ``job``. Every run has its own, so results handed out earlier stay readable."""
+        return join_path(self.job_folder(job), self.run_id)

@@ -20,7 +20,7 @@ def planted_duplicate_lists(spark: SparkSession, folder: str, planted: int = 4,
     t = ContactTables(spark, folder)
     n1, n2 = t.master.count(), t.leads.count()
     lists = planted_lists(t.master, n1, n2, t.area_codes, planted, seed)
-    base = t.job_folder("planted_duplicate_lists")
+    base = t.run_folder("planted_duplicate_lists")
     written = join_path(base, "lists")
     lists.write.mode("overwrite").parquet(written)
     stacked = spark.read.parquet(written)
