@@ -1,10 +1,9 @@
-"""Updating connected components when new rows arrive, without recomputing untouched components.
+"""Updating connected components when new rows arrive.
 
-A component of the grown graph that holds no token of a new row is a component of the previous
-graph, because edges only join rows sharing a token. So only previous components with a row that
-shares a token with a new row are rebuilt, from all tokens of their rows and of the new rows; the
-others keep their labels. Labels stay "smallest row index of the component", so results equal a
-full recomputation.
+New rows can only join previous components, never split them. So the graph to solve is small: its vertices are
+the new rows and, for each of their tokens that previous rows hold, the label of those rows' component. The
+solution says which labels merge, and previous rows follow their label. Labels stay "smallest row index of the
+component", so results equal a full recomputation.
 """
 
 from __future__ import annotations
@@ -19,20 +18,26 @@ from recordweave.session import cut_lineage
 
 
 def update_components(previous: DataFrame, old_tokens: DataFrame, new_tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New ``(original_row_index, label)`` for every row in a component, and the rows whose label was rebuilt.
+    """New ``(original_row_index, label)`` for every row in a component, and the previous rows that new rows touch.
 
     ``previous`` holds ``(original_row_index, label)`` for rows of previous components (singletons
-    absent); ``old_tokens`` and ``new_tokens`` are ``(original_row_index, field, token)`` of the
-    previous and the new rows. Returns ``(labels, rebuilt_rows)``; ``rebuilt_rows`` lists the previous
-    rows whose component was rebuilt.
+    absent); ``old_tokens`` and ``new_tokens`` are ``(original_row_index, field, token)`` of the previous and
+    the new rows, whose indexes are larger. A previous row is touched when its component gets a new row.
     """
-    touched = new_tokens.select("field", "token").distinct()
-    hit = old_tokens.join(touched, ["field", "token"], "left_semi").select(INDEX).distinct()
-    hit_labels = previous.join(hit, INDEX, "left_semi").select("label").distinct()
-    in_hit_components = join_per_key(previous, hit_labels, ["label"])
-    # Previous singletons that share a token with a new row are rebuilt as well.
-    affected = cut_lineage(in_hit_components.select(INDEX).unionByName(hit).distinct())
-    sub_tokens = old_tokens.join(affected, INDEX, "left_semi").unionByName(new_tokens)
-    rebuilt = connected_components(star_edges(sub_tokens))
-    kept = previous.join(affected, INDEX, "left_anti")
-    return kept.unionByName(rebuilt), affected
+    token = ["field", "token"]
+    # Tables that grow with the new rows only are written, so that Spark knows their size and can broadcast small ones.
+    arrived = cut_lineage(new_tokens.groupBy(*token).agg(F.min(INDEX).alias("src")))
+    # All previous rows with a token are in one component, so the first of them stands for it.
+    held = cut_lineage(old_tokens.join(arrived, token, "left_semi").groupBy(*token).agg(F.min(INDEX).alias(INDEX)))
+    entries = previous.join(held, INDEX, "right").select(*token, F.coalesce("label", INDEX).alias("dst"))
+    links = star_edges(new_tokens).select("src", "dst").unionByName(entries.join(arrived, token).select("src", "dst"))
+    solved = cut_lineage(connected_components(links))
+
+    moves = solved.select(F.col(INDEX).alias("label"), F.col("label").alias("merged"))
+    members = previous.join(moves, "label", "left_semi")
+    followed = join_per_key(members, moves, ["label"]).select(INDEX, F.col("merged").alias("label"))
+    # New rows, and previous rows that were in no component so far.
+    joined = solved.join(previous, INDEX, "left_anti")
+    labels = previous.join(moves, "label", "left_anti").select(INDEX, "label").unionByName(followed).unionByName(joined)
+    touched = followed.select(INDEX).unionByName(joined.select(INDEX).join(new_tokens, INDEX, "left_anti"))
+    return labels, touched
