@@ -41,12 +41,13 @@ def fingerprint(text: bytes, shingle: int) -> int:
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     last = min(shingle, len(words)) - 1
-    spans = list(zip(starts[:len(starts) - last].tolist(), ends[last:].tolist()))
+    starts, ends = starts[:len(starts) - last], ends[last:]
     ones = np.zeros(BITS, np.int64)
-    for i in range(0, len(spans), SHINGLE_BATCH):
-        hashes = b"".join([xxhash.xxh64_digest(joined[a:b], SEED) for a, b in spans[i:i + SHINGLE_BATCH]])
+    for i in range(0, len(starts), SHINGLE_BATCH):
+        spans = zip(starts[i:i + SHINGLE_BATCH].tolist(), ends[i:i + SHINGLE_BATCH].tolist())
+        hashes = b"".join([xxhash.xxh64_digest(joined[a:b], SEED) for a, b in spans])
         ones += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * ones > len(spans)).tobytes(), "big")
+    return int.from_bytes(np.packbits(2 * ones > len(starts)).tobytes(), "big")
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
