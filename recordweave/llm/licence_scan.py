@@ -1,13 +1,15 @@
 """Licence notices in documents, found by the Dice coefficient of word bigrams.
 
-Every line, and the whole text, is compared with known notices after lower-casing and removing punctuation.
-The Dice coefficient of two bigram sets is at most ``2 * smaller / (smaller + larger)``, so the number of
-words alone rules out most notices for a line and most lines altogether, before any bigram is built. All
-of it is one projection of built-in functions: no join, no shuffle.
+Known notices are compared with windows of words over the whole text, after lower-casing and removing punctuation, so
+a notice is found inside a sentence, across line breaks and in the midst of a longer text. A window that reaches the
+threshold holds a certain share of the notice's bigrams, which leaves few places to compare: texts without any of the
+bigrams that cannot all be missing are passed over by one regular expression, and windows start only where enough
+bigrams of the notice are near. All of it is one projection of built-in functions: no join, no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -51,69 +53,103 @@ NOTICES: tuple[tuple[str, str], ...] = (
             "General Public License as published by the Free Software Foundation"),
 )
 
-_SEPARATORS = r"[^\p{L}\p{N}.+]+|\.(?![\p{N}])"
+# A character between words; dots stay only inside numbers, so that versions are whole words.
+_BETWEEN = r"[^\p{L}\p{N}.+]|\.(?!\p{N})"
+_HIT = "array<struct<minus_dice:double,minus_length:int,licence:string,start:int>>"
 
 
-def _words(text: Column) -> Column:
-    """Lower-case words; dots stay only inside numbers, so that versions are whole words."""
-    return F.filter(F.split(F.lower(text), _SEPARATORS), lambda word: word != "")
+def _notice_words(notice: str) -> list[str]:
+    return [w for w in re.split(r"[^\w.+]+|\.(?!\d)", notice.lower()) if w]
 
 
-def _bigrams(words: Column) -> Column:
-    """The set of hashes of neighbouring word pairs; a single word pairs with nothing and has none."""
-    return F.array_distinct(F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b)))
+def _with(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _notice_words(notice: str) -> list[str]:
-    return [w for w in re.split(r"[^\w.+]+|\.(?!\d)", notice.lower()) if w]
+def _best_window(bigrams: Column, start: Column, notice: Column) -> Column:
+    """The window from ``start`` that is most like the notice; of equal ones the shortest."""
+    def grow(window: Column) -> Column:
+        # A bigram counts where it stands first in the window: both sides are sets.
+        steps = F.transform(window, lambda h, i: F.struct(
+            (F.array_position(window, h) == i + 1).cast("int").alias("new"),
+            F.array_contains(notice["bigrams"], h).cast("int").alias("known")))
+
+        def longer(best: Column, step: Column) -> Column:
+            size, shared = best["size"] + step["new"], best["shared"] + step["new"] * step["known"]
+            dice = 2.0 * shared / (notice["size"] + size)
+            return F.struct((best["n"] + 1).alias("n"), size.alias("size"), shared.alias("shared"),
+                            F.greatest(best["dice"], dice).alias("dice"),
+                            F.when(dice > best["dice"], best["n"] + 1).otherwise(best["length"]).alias("length"))
+
+        return F.aggregate(steps, F.struct(*[F.lit(0).alias(c) for c in ("n", "size", "shared")],
+                                           F.lit(0.0).alias("dice"), F.lit(0).alias("length")), longer)
+
+    best = _with(F.slice(bigrams, start, notice["reach"]), grow)
+    return _with(best, lambda b: F.struct((-b["dice"]).alias("minus_dice"), (-b["length"]).alias("minus_length"),
+                                          notice["licence"].alias("licence"), start.alias("start")))
+
+
+def _add_apart(kept: Column, hit: Column) -> Column:
+    """``kept`` and the hit, unless it shares words with one of them."""
+    meets = F.exists(kept, lambda k: (k["start"] <= hit["start"] - hit["minus_length"])
+                     & (hit["start"] <= k["start"] - k["minus_length"]))
+    return F.when(meets, kept).otherwise(F.concat(kept, F.array(hit)))
 
 
 def find_notices(text: Column, min_dice: float = MIN_DICE, notices=NOTICES) -> Column:
-    """Array of ``(line, licence, dice, passage)`` for every line, and the text as a whole (line 0), that
-    matches a notice with at least ``min_dice``; of several notices the best counts (ties: the first licence
-    by name). A null or empty text gives an empty array."""
+    """Array of ``(line, licence, dice, passage)`` for every passage that matches a notice with at least ``min_dice``.
+
+    Passages are in order of the text and share no words; where several would, the best counts (ties: the longest, then
+    the first licence by name). ``line`` is 0 for a passage that runs over several lines. A null or empty text gives an
+    empty array."""
     # A set of `small` bigrams can reach the threshold only against up to small * slack others.
     slack = (2 - min_dice) / min_dice
-    known = []
+    known, telling, every = [], {}, {}
     for licence, notice in notices:
         words = _notice_words(notice)
-        pairs = len(set(zip(words, words[1:])))
-        known.append(F.struct(F.lit(licence).alias("licence"), F.lit(pairs).alias("size"), _bigrams(
-            F.array(*[F.lit(w) for w in words])).alias("bigrams")))
-    least = min(len(set(zip(w, w[1:]))) for w in (_notice_words(n) for _, n in notices)) / slack
-    most = max(len(_notice_words(n)) for _, n in notices)
-
-    lines = F.split(text, "\n")
-    numbered = F.concat(F.array(F.struct(F.lit(0).alias("line"), text.alias("passage"))),
-                        F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), line.alias("passage"))))
-    # The whole text repeats its only line when there is just one.
-    passages = F.when(F.size(lines) > 1, numbered).otherwise(F.slice(numbered, 2, 1))
-    # Characters bound the words from above and below cheaply: a longer passage cannot match any notice
-    # unless its words are much longer than the notices' words, which the word count then decides.
-    worded = F.transform(passages, lambda p: F.struct(
-        p.line.alias("line"), p.passage.alias("passage"), _words(p.passage).alias("words")))
-    # Repeated pairs make a set smaller than its words, so only too few words rule a passage out for good.
-    sized = F.filter(worded, lambda p: F.size(p.words) > least)
-    paired = F.filter(F.transform(sized, lambda p: F.struct(
-        p.line.alias("line"), p.passage.alias("passage"), _bigrams(p.words).alias("bigrams"))),
-        lambda p: F.size(p.bigrams).between(least, most * slack))
-
-    def best(p: Column) -> Column:
-        size = F.size(p.bigrams)
-        fitting = F.filter(F.array(*known), lambda k: (size <= k["size"] * slack) & (size * slack >= k["size"]))
-        scored = F.transform(fitting, lambda k: F.struct(
-            (-2.0 * F.size(F.array_intersect(k.bigrams, p.bigrams)) / (k["size"] + size)).alias("minus_dice"),
-            k.licence.alias("licence")))
-        return F.array_min(scored)
-
-    matched = F.transform(paired, lambda p: F.struct(p.line.alias("line"), p.passage.alias("passage"),
-                                                     best(p).alias("best")))
-    hits = F.filter(matched, lambda m: m.best.minus_dice <= -min_dice)
-    result = F.transform(hits, lambda m: F.struct(
-        m.line.alias("line"), m.best.licence.alias("licence"), (-m.best.minus_dice).alias("dice"),
-        m.passage.alias("passage")))
+        pairs = {pair: F.xxhash64(*map(F.lit, pair)) for pair in zip(words, words[1:])}
+        every |= pairs
+        least = math.ceil(len(pairs) / slack - 1e-9)
+        # With `least` bigrams present, one of any len(pairs) - least + 1 is; long ones are rare elsewhere.
+        for first, second in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p))[:len(pairs) - least + 1]:
+            telling.setdefault(first, set()).add(second)
+        known.append(F.struct(
+            F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("size"), F.lit(least).alias("least"),
+            F.lit(int((len(words) - 1) * slack)).alias("reach"), F.array(*pairs.values()).alias("bigrams")))
+    branches = "|".join(rf"{re.escape(first)}[^\p{{L}}\p{{N}}]+(?:{'|'.join(map(re.escape, sorted(seconds)))})"
+                        for first, seconds in sorted(telling.items()))
+
+    def hits(bigrams: Column) -> Column:
+        near = F.filter(F.transform(bigrams, lambda h, i: F.struct(h.alias("h"), (i + 1).alias("at"))),
+                        lambda b: b["h"].isin(*every.values()))
+
+        def of_notice(near: Column, notice: Column) -> Column:
+            places = F.filter(near, lambda b: F.array_contains(notice["bigrams"], b["h"]))["at"]
+            starts = _with(places, lambda at: F.filter(at, lambda start, i: F.coalesce(
+                F.get(at, i + notice["least"] - 1) - start < notice["reach"], F.lit(False))))
+            return F.transform(starts, lambda start: _best_window(bigrams, start, notice))
+
+        found = _with(near, lambda near: F.flatten(F.transform(F.array(*known), lambda notice: of_notice(near, notice))))
+        good = F.array_sort(F.filter(found, lambda hit: hit["minus_dice"] <= -min_dice))
+        return F.aggregate(good, F.array().cast(_HIT), _add_apart)
+
+    words = F.transform(F.split(text, f"(?:{_BETWEEN})++"), F.lower)
+    bigrams = _with(words, lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
+    # Every word with what follows it up to the next, in the same places as the words.
+    pieces = F.split(text, f"(?<={_BETWEEN})(?!{_BETWEEN})")
+
+    def shown(hit: Column, pieces: Column) -> Column:
+        passage = F.regexp_replace(F.array_join(F.slice(pieces, hit["start"], 1 - hit["minus_length"]), ""), r"\s+$", "")
+        before = F.array_join(F.slice(pieces, 1, hit["start"] - 1), "")
+        return F.struct(F.when(F.contains(passage, F.lit("\n")), 0).otherwise(F.size(F.split(before, "\n"))).alias("line"),
+                        hit["licence"].alias("licence"), (-hit["minus_dice"]).alias("dice"), passage.alias("passage"))
+
+    def with_passages(found: Column) -> Column:
+        in_order = F.array_sort(found, lambda a, b: a["start"] - b["start"])
+        return F.when(F.size(found) > 0, _with(pieces, lambda p: F.transform(in_order, lambda hit: shown(hit, p))))
+
+    result = F.when(F.lower(text).rlike(f"(?<![a-z0-9])(?:{branches})"), _with(_with(bigrams, hits), with_passages))
     return F.coalesce(result, F.array().cast("array<struct<line:int,licence:string,dice:double,passage:string>>"))
 
 

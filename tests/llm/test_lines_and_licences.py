@@ -1,5 +1,7 @@
 """Boilerplate lines per site and licence notices (texts made up for the test)."""
 
+import textwrap
+
 from pyspark.sql import functions as F
 
 from recordweave.llm import boilerplate_lines, licence_scan
@@ -71,6 +73,27 @@ def test_whole_notices_and_odd_texts(spark):
     assert (row.licences, row.notices[0].line) == (["MIT"], 0)
 
 
+def test_notices_inside_sentences_and_longer_texts(spark):
+    mit = next(text for licence, text in licence_scan.NOTICES if licence == "MIT" and len(text) > 200)
+    header = "\n".join(f" * {line}" for line in textwrap.wrap(mit, 70))
+    story = "Words of the story and to the end of it.\n" * 40
+    cases = [
+        ("This project is licensed under the MIT License.", [("MIT", 1, "licensed under the MIT License.")]),
+        ("Intro\nCopyright 2024 Example. Released under the MIT License. All rights reserved.",
+         [("MIT", 2, "Released under the MIT License.")]),
+        (f"/*\n * Copyright 2024 Example\n *\n{header}\n */\n{story}", [("MIT", 0, header[3:])]),
+        (f"{story}The code is licensed under the Apache\nLicense, Version 2.0. The docs are licensed under CC BY 4.0.",
+         [("Apache-2.0", 0, "licensed under the Apache\nLicense, Version 2.0."), ("CC-BY-4.0", 42, "licensed under CC BY 4.0.")]),
+        (". " * 20_000 + "_Released under the MIT License_", [("MIT", 1, "Released under the MIT License_")]),
+        ("They were released under the new law and the licence of the shop was MIT blue.", []),
+    ]
+    got = {r.doc_id: r.notices for r in licence_scan.scan_licences(documents(spark, [text for text, _ in cases])).collect()}
+    for i, (_, expected) in enumerate(cases):
+        passages = [(n.licence, n.line, n.passage.removesuffix("\n */")) for n in got[i]]
+        assert passages == expected
+        assert all(n.dice == 1 for n in got[i])
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert boilerplate_lines.drop_boilerplate(nothing, "source").columns == nothing.columns
