@@ -28,6 +28,16 @@ def test_only_lines_frequent_on_their_own_site_go(spark):
     assert got[400] == (None, 0) and got[401] == ("", 0)
 
 
+def test_small_sites_lose_their_boilerplate_too(spark):
+    rows = [(i, "three", f"Menu\nstory {i}") for i in range(3)]
+    rows += [(100 + i, "copies", f"Menu\nstory {i % 9}") for i in range(200)]
+    rows += [(400 + i, "middle", f"Menu\nstory {i}" if i < 5 else f"story {i}") for i in range(29)]
+    rows += [(500, "single", "Menu\nstory")]
+    pages = spark.createDataFrame(rows, "page_id long, site string, text string")
+    got = {r.page_id: r.text for r in boilerplate_lines.drop_boilerplate(pages, "site").collect()}
+    assert got == {i: text if site == "single" else text.removeprefix("Menu\n") for i, site, text in rows}
+
+
 def test_html_becomes_one_line_per_block(spark):
     html = ("<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{}</style><script>var t='<p>no</p>';</script></head>"
             "<body><!-- <p>no</p> --><nav><ul><li><a href='/x'>Menu</a></li></ul></nav><p>One <b>bold</b>\nline<br>two &lt;3</p></body></html>")
