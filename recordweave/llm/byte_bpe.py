@@ -3,7 +3,7 @@
 A byte-level BPE tokenizer never joins characters across a space that is followed by something visible, so a
 text can be cut there and each piece looked up in a cache: most pieces of a corpus repeat. The merges run in
 ``tiktoken``, which gives the same ids as the tokenizer file; texts that hold one of the tokenizer's added
-tokens, and tokenizers of another build, go through the ``tokenizers`` library whole.
+tokens or a very long run of white space, and tokenizers of another build, go through the ``tokenizers`` library whole.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ CUT = re.compile(r" (?=\S)").split
 # The split pattern of byte-level BPE.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# ``tiktoken`` steps back over a run of white space character by character and ends in an error on very long ones.
+LONG_SPACE = 10_000
+_long_space = re.compile(rf"\s{{{LONG_SPACE}}}").search
+
 # Pieces that a worker remembers; longer pieces are rare and not kept.
 CACHED_PIECES = 100_000
 CACHED_LENGTH = 64
@@ -72,23 +76,38 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def whole(self, text: str) -> list[int]:
+    @cached_property
+    def bytes_of(self) -> list[bytes]:
+        """The bytes of every token of a byte-level vocabulary, by id."""
+        spec, byte = json.loads(self.content), _byte_characters()
+        tokens = {i: bytes(byte[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in self.added}
+        tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+    def whole(self, text: str, added_as_text: bool = False) -> list[int]:
+        """Ids of a text in one go; ``added_as_text`` reads the strings of added tokens like any others."""
+        self.library.encode_special_tokens = added_as_text
         return self.library.encode(text, add_special_tokens=False).ids
 
-    def in_pieces(self, text: str) -> bool:
-        return self.merges is not None and not any(token in text for token in self.added)
+    def in_pieces(self, text: str, added_as_text: bool = False) -> bool:
+        """Whether the text can be cut into pieces that give the same ids."""
+        return (self.merges is not None and (added_as_text or not any(token in text for token in self.added))
+                and not (len(text) >= LONG_SPACE and _long_space(text)))
+
+    def after_space(self, piece: str) -> list[int]:
+        return self.merges.encode_ordinary(" " + piece)
 
 
 class PieceCache(dict):
-    """``piece -> value(ids)`` for pieces that follow a space, filled as pieces turn up."""
+    """``piece -> value(encode(piece))``, filled as pieces turn up."""
 
-    def __init__(self, encoder: TextEncoder, value: Callable[[list[int]], Any], known: dict | None = None) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], value: Callable[[list[int]], Any], known: dict | None = None) -> None:
         super().__init__(known or {})
-        self.encode, self.value = encoder.merges and encoder.merges.encode_ordinary, value
+        self.encode, self.value = encode, value
         self.room = CACHED_PIECES
 
     def __missing__(self, piece: str) -> Any:
-        value = self.value(self.encode(" " + piece))
+        value = self.value(self.encode(piece))
         if self.room and len(piece) <= CACHED_LENGTH:
             self.room -= 1
             self[piece] = value

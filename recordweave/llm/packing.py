@@ -97,7 +97,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
         def as_bytes(ids: list[int]) -> bytes:
             return np.array(ids, "<u4").tobytes()
 
-        cache = PieceCache(encoder, as_bytes)
+        cache = PieceCache(encoder.after_space, as_bytes)
         end = as_bytes([end_id])
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         window = capacity * ID_BYTES

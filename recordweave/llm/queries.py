@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordweave.functions.cleanse import clean_website
-from recordweave.llm import (boilerplate_lines, class_model, exact_copies, licence_scan, mixing, near_copies, packing,
-                             perplexity_filter, sharding, token_counts)
+from recordweave.llm import (boilerplate_lines, class_model, exact_copies, fill_in_middle, licence_scan, mixing, near_copies,
+                             packing, perplexity_filter, sentence_pieces, sharding, token_alignment, token_counts)
 from recordweave.session import cut_lineage
 from recordweave.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+SENTENCE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +102,25 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.assign_shards(docs, 8, carry=["size", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def texts_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to train filling in a middle, with digests of the result and of the text rebuilt from it."""
+    moved = fill_in_middle.rearrange(documents(spark, folder))
+    return moved.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairs of tokens are in the corpus."""
+    aligned = token_alignment.align_tokens(documents(spark, folder), tokenizer_path(), tokenizer_path(SENTENCE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's sentencepiece ids, and a digest of the text they decode to."""
+    encoded = sentence_pieces.encode_documents(documents(spark, folder), tokenizer_path(SENTENCE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,14 +1,13 @@
 """Token counts of whole texts without shuffling a single piece of text.
 
-Two tiers answer how many tokens a piece has. The first is a table of the corpus's most frequent pieces,
-broadcast to every worker; the second is the worker's own cache of pieces that it met and encoded. Counts are
+Two tiers answer how many tokens a piece has. The first is a table of frequent pieces, taken from a small sample of
+texts and broadcast to every worker; the second is the worker's own cache of pieces that it met and encoded. Counts are
 exact whatever the tables hold: a piece in neither is encoded on the spot.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,34 +17,22 @@ from pyspark.sql import functions as F
 
 from recordweave.llm.byte_bpe import CACHED_LENGTH, CUT, PieceCache, text_encoder
 
-# Size of the first tier, and of the list that every task hands on to fill it. It decides speed only.
-FREQUENT_PIECES = 100_000
-
-
-def _piece_counts(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    for batch in texts:
-        for text in batch.column(0):
-            counts.update(CUT(text.as_py() or "")[1:])
-            if len(counts) > 4 * FREQUENT_PIECES:
-                counts = Counter(dict(counts.most_common(FREQUENT_PIECES)))
-    # A piece that a task met once saves nobody a look at the merges.
-    top = [(piece, n) for piece, n in counts.most_common(FREQUENT_PIECES) if n > 1 and len(piece) <= CACHED_LENGTH]
-    yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()),
-                                      pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
+# The first tier is filled from this many texts of at most this many characters. It decides speed only.
+SAMPLED_TEXTS = 2_000
+SAMPLED_LENGTH = 10_000
 
 
 def frequent_pieces(docs: DataFrame, text_col: str, tokenizer: str) -> dict[str, int]:
-    """Tokens of the most frequent pieces: at most FREQUENT_PIECES entries of at most CACHED_LENGTH characters."""
-    top = (docs.select(F.col(text_col)).mapInArrow(_piece_counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES).select("piece").toArrow())
-    lengths = PieceCache(text_encoder(tokenizer), len)
-    return {piece: lengths[piece] for piece in top.column(0).to_pylist()}
+    """Tokens of the pieces that some of the texts use more than once."""
+    sample = docs.select(F.col(text_col)).filter(F.length(text_col) <= SAMPLED_LENGTH).limit(SAMPLED_TEXTS).toArrow()
+    counts = Counter(piece for text in sample.column(0) for piece in CUT(text.as_py())[1:])
+    lengths = PieceCache(text_encoder(tokenizer).after_space, len)
+    return {piece: lengths[piece] for piece, n in counts.items() if n > 1 and len(piece) <= CACHED_LENGTH}
 
 
 @lru_cache(maxsize=1)
 def _worker_cache(tokenizer: str, table_id: int, table) -> PieceCache:
-    return PieceCache(text_encoder(tokenizer), len, table.value)
+    return PieceCache(text_encoder(tokenizer).after_space, len, table.value)
 
 
 def _count_by_pieces(tokenizer: str, table_id: int, table):
