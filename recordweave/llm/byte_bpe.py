@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 from typing import Any
@@ -32,6 +33,11 @@ CACHED_PIECES = 100_000
 CACHED_LENGTH = 64
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as native unsigned 32-bit numbers, which take less room in a cache than a list."""
+    return array("I", ids).tobytes()
+
+
 def _byte_characters() -> dict[str, int]:
     """The character that stands for each byte in a vocabulary file: visible Latin-1 characters stand for
     themselves, the other bytes for the characters from 256 on."""

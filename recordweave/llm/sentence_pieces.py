@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from recordweave.llm.byte_bpe import PieceCache
+from recordweave.llm.byte_bpe import PieceCache, id_bytes
 
 SPACE_MARK = "▁"
 BATCH_TOKENS = 1 << 20
@@ -89,7 +89,7 @@ class SentenceEncoder:
         rules.ClearField("precompiled_charsmap")
         rules.add_dummy_prefix = rules.remove_extra_whitespaces = rules.escape_whitespaces = False
         self.merger = SentencePieceProcessor(model_proto=plain.SerializeToString())
-        self.words = PieceCache(self.merger.encode, lambda ids: np.array(ids, "<u4").tobytes())
+        self.words = PieceCache(self.merger.encode, id_bytes)
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the place in ``text`` it came from."""
@@ -126,7 +126,7 @@ class SentenceEncoder:
 
     def merge(self, normalised: str) -> np.ndarray:
         if self.by_word:
-            return np.frombuffer(b"".join(map(self.words.__getitem__, _words(normalised))), "<u4").astype(np.int32)
+            return np.frombuffer(b"".join(map(self.words.__getitem__, _words(normalised))), np.uint32).astype(np.int32)
         return np.array(self.merger.encode(normalised), np.int32)
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordweave.llm.byte_bpe import CUT, PieceCache, text_encoder
+from recordweave.llm.byte_bpe import CUT, PieceCache, id_bytes, text_encoder
 from recordweave.llm.sentence_pieces import SPACE_MARK, sentence_encoder
 from recordweave.session import cut_lineage
 
-# Pairs whose counts every worker holds, 17 bytes each. It decides speed only.
+# Pairs whose counts are broadcast, a link, a number and a mark each. It decides speed only.
 FREQUENT_PAIRS = 250_000
-BATCH_TOKENS = 1 << 19
+BATCH_TOKENS = 1 << 17
 
 _LOW = (1 << 32) - 1
 
@@ -67,9 +67,9 @@ class Aligner:
 
     def __init__(self, byte_level: str, sentence: bytes) -> None:
         self.a, self.b = text_encoder(byte_level), sentence_encoder(sentence)
-        self.pieces = PieceCache(self.a.after_space, lambda ids: np.array(ids, "<u4").tobytes())
-        self.bytes_a, mark = self.a.bytes_of, SPACE_MARK.encode()
-        self.bytes_b = [token.replace(mark, b" ") for token in self.b.bytes_of]
+        self.pieces = PieceCache(self.a.after_space, id_bytes)
+        self.bytes_a, self.mark = self.a.bytes_of, SPACE_MARK.encode()
+        self.bytes_b = [token.replace(self.mark, b" ") for token in self.b.bytes_of]
         self.widths_a, self.widths_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
         # Decimal ids with the sign that follows: the next token of the group, the other tokenizer's part, the next group.
         self.written = [f"{i}{sign}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for sign in ",|;"]
@@ -78,18 +78,28 @@ class Aligner:
         if not self.a.in_pieces(text, added_as_text=True):
             return np.array(self.a.whole(text, added_as_text=True), np.int64)
         first, *rest = CUT(text)
-        ids = b"".join([np.array(self.a.merges.encode_ordinary(first), "<u4").tobytes(), *map(self.pieces.__getitem__, rest)])
-        return np.frombuffer(ids, "<u4").astype(np.int64)
+        ids = b"".join([id_bytes(self.a.merges.encode_ordinary(first)), *map(self.pieces.__getitem__, rest)])
+        return np.frombuffer(ids, np.uint32).astype(np.int64)
+
+    def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers, unless one of them changes the text."""
+        spaced = b" " + text.encode()
+        normalised = self.b.normalise(spaced[1:])[0]
+        if normalised.replace(self.mark, b" ") != spaced:
+            return None
+        ids_a, ids_b = self.ids_a(" " + text), self.b.merge(normalised.decode()).astype(np.int64)
+        # Merging bytes loses nothing, but tokenizers without a token for every byte can.
+        lossy = (self.a.merges is None, self.bytes_a, ids_a), (self.b.unknown is not None, self.bytes_b, ids_b)
+        if any(check and b"".join(map(tokens.__getitem__, ids.tolist())) != spaced for check, tokens, ids in lossy):
+            return None
+        return ids_a, ids_b
 
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
         """``(tokens of a, tokens of b, groups, groups as text, links)``."""
-        nothing = 0, 0, 0, "", np.array([], np.int64)
-        if not text:
-            return nothing
-        spaced = b" " + text.encode()
-        ids_a, ids_b = self.ids_a(" " + text), self.b.merge(self.b.normalise(spaced[1:])[0].decode()).astype(np.int64)
-        if any(b"".join(map(tokens.__getitem__, ids.tolist())) != spaced for tokens, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
-            return nothing
+        ids = text and self.ids(text)
+        if not ids:
+            return 0, 0, 0, "", np.array([], np.int64)
+        ids_a, ids_b = ids
         ends_a, ends_b = np.cumsum(self.widths_a[ids_a]), np.cumsum(self.widths_b[ids_b])
         group_a, group_b = groups_of(ends_a, ends_b)
         part = np.concatenate([2 * group_a, 2 * group_b + 1])
@@ -156,33 +166,13 @@ def score_links(aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> Dat
 
     ``aligned`` is a result of ``align_tokens``; it is written once, because it is read for counting and for scoring.
     """
-    spark, kept = aligned.sparkSession, [c for c in aligned.columns if c != "links"]
+    kept = [c for c in aligned.columns if c != "links"]
     aligned = cut_lineage(aligned.withColumn("_row", F.monotonically_increasing_id()))
     pairs = cut_lineage(count_pairs(aligned))
-    top = pairs.orderBy(F.desc("n"), "link").limit(frequent_pairs).toArrow().sort_by("link")
-    # One more pair that no link has, so that there always is a place to look at.
-    table = spark.sparkContext.broadcast((np.append(top["link"].to_numpy(), -1), np.append(top["n"].to_numpy(), 0),
-                                          np.append(top["best"].to_numpy(zero_copy_only=False), False)))
-
-    def look_up(links: pa.Array) -> pa.Array:
-        link, n, best = table.value
-        wanted = links.flatten().to_numpy(zero_copy_only=False)
-        at = np.searchsorted(link[:-1], wanted)
-        known = link[at] == wanted
-        until = np.concatenate([[0], np.cumsum(np.diff(links.offsets.to_numpy()))])
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[until])
-
-        rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_text(~known))]), pa.int32()), pa.array(wanted[~known], pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(per_text(known & best[at])), pa.array(per_text(np.where(known, n[at], 0))), rare],
-                                          ["n_best", "count_sum", "rare"])
-
-    found = F.arrow_udf(look_up, "n_best long, count_sum long, rare array<long>")
-    scored = cut_lineage(aligned.select("_row", *kept, F.size("links").cast("long").alias("n_links"), found("links").alias("found"))
-                         .select("_row", *kept, "n_links", "found.*"))
-    rare = (scored.select("_row", F.explode("rare").alias("link")).join(pairs, "link")
-            .groupBy("_row").agg(F.sum(F.col("best").cast("long")).alias("_best"), F.sum("n").alias("_sum")))
-    return scored.join(rare, "_row", "left").select(
-        *kept, "n_links", (F.col("n_best") + F.coalesce("_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("_sum", F.lit(0))).alias("count_sum"))
+    top = F.broadcast(cut_lineage(pairs.orderBy(F.desc("n"), "link").limit(frequent_pairs)))
+    links = aligned.select("_row", F.explode("links").alias("link"))
+    # Both sides are summed up within a task before anything moves, so a text costs one row in the shuffle.
+    sums = (links.join(top, "link").unionByName(links.join(top, "link", "left_anti").join(pairs, "link"))
+            .groupBy("_row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")))
+    return aligned.join(sums, "_row", "left").select(
+        *kept, F.size("links").cast("long").alias("n_links"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
