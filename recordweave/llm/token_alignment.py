@@ -174,5 +174,5 @@ def score_links(aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> Dat
     # Both sides are summed up within a task before anything moves, so a text costs one row in the shuffle.
     sums = (links.join(top, "link").unionByName(links.join(top, "link", "left_anti").join(pairs, "link"))
             .groupBy("_row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")))
-    return aligned.join(sums, "_row", "left").select(
-        *kept, F.size("links").cast("long").alias("n_links"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
+    texts = aligned.select("_row", *kept, F.size("links").cast("long").alias("n_links"))
+    return texts.join(sums, "_row", "left").select(*kept, "n_links", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
