@@ -27,8 +27,11 @@ ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " "
 
 
 def html_lines(html: Column) -> Column:
-    """The text of a web page with one line per block element; scripts, styles and comments are left out."""
-    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "")
+    """The text of a web page with one line per block element; scripts, styles and comments are left out.
+
+    One that is never closed goes on to the end of the page.
+    """
+    text = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)", "")
     for line_break in "\n\r":
         text = F.replace(text, F.lit(line_break), F.lit(" "))
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")

@@ -115,8 +115,8 @@ def mixing_plan(docs: DataFrame, weights: DataFrame, growth: float, id_col: str
 
 def mix_sources(docs: DataFrame, weights: DataFrame, growth: float = 1.5, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text", preference: Column | None = None,
-                max_copies: int = MAX_COPIES, seed: int = 1, copies_col: str = "copies") -> DataFrame:
-    """``docs`` with ``copies_col`` (how often the mix takes each row), ``source_size`` and ``target``.
+                max_copies: int = MAX_COPIES, seed: int = 1, copies_col: str = "copies", sizes: bool = True) -> DataFrame:
+    """``docs`` with ``copies_col`` (how often the mix takes each row) and, with ``sizes``, ``source_size`` and ``target``.
 
     ``weights(source, weight)`` shares ``growth`` times all words between the sources; a source missing there
     has weight 0. Sources take at most ``max_copies`` times their size, and so does every document.
@@ -136,5 +136,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, growth: float = 1.5, id_col
     stop = F.col(f"{of}.stop")
     more = (interval < stop) | ((interval == stop) & (rank <= F.col(f"{of}.last_rank")))
     copies = F.least(F.floor(rate) + more.cast("long"), F.lit(max_copies).cast("long"))
-    return joined.withColumns({copies_col: copies, "source_size": F.col(f"{of}.source_size"),
-                               "target": F.col(f"{of}.target")}).drop(of)
+    by_source = {c: F.col(f"{of}.{c}") for c in ("source_size", "target") if sizes}
+    return joined.withColumns({copies_col: copies} | by_source).drop(of)

@@ -76,7 +76,7 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality counts of every document and whether it is kept."""
-    return perplexity_filter.judge_quality(documents(spark, folder).select("doc_id", "lang", "text")).select("doc_id", "quality.*").select(
+    return perplexity_filter.judge_quality(documents(spark, folder), keep=["doc_id"]).select("doc_id", "quality.*").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "perplexity")
 
 
