@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,22 +10,26 @@ def _count_if(cond: F.Column) -> F.Column:
     return F.count(F.when(cond, F.lit(1))).cast("long")
 
 
-def run_metrics(df: DataFrame) -> DataFrame:
-    """Rows, invalid phones and e-mails, duplicates, clusters, and both invalid totals.
+def run_counts() -> dict[str, F.Column]:
+    """What is counted of a run's result; none of it needs more than one look at each row.
+
+    Clusters are numbered without gaps, so the highest number is how many there are.
+    """
+    bad_phone, bad_email = ~F.col("is_valid_phone"), ~F.col("is_valid_email")
+    return {"total_rows": F.count(F.lit(1)), "invalid_phone_count": _count_if(bad_phone), "invalid_email_count": _count_if(bad_email),
+            "duplicate_count": _count_if(F.col("is_duplicate")),
+            "unique_clusters": F.coalesce(F.max(F.regexp_extract("cluster_id", r"(\d+)", 1).cast("long")), F.lit(0).cast("long")),
+            "invalid_rows": _count_if(bad_phone | bad_email)}
+
+
+def run_metrics(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """Rows, invalid phones and e-mails, duplicates, clusters, and both invalid totals, from the counts of a published run.
 
     ``invalid_total`` counts a row failing both checks twice; ``invalid_rows`` counts it once.
     """
-    cid = F.col("cluster_id")
-    return df.agg(
-        F.count(F.lit(1)).cast("long").alias("total_rows"),
-        _count_if(~F.col("is_valid_phone")).alias("invalid_phone_count"),
-        _count_if(~F.col("is_valid_email")).alias("invalid_email_count"),
-        _count_if(F.col("is_duplicate")).alias("duplicate_count"),
-        F.count_distinct(F.when(cid.isNotNull() & (cid != ""), cid)).cast("long").alias("unique_clusters"),
-        _count_if(~F.col("is_valid_phone") | ~F.col("is_valid_email")).alias("invalid_rows"),
-    ).select("total_rows", "invalid_phone_count", "invalid_email_count", "duplicate_count", "unique_clusters",
-             (F.col("invalid_phone_count") + F.col("invalid_email_count")).alias("invalid_total"),
-             "invalid_rows")
+    row = counts | {"invalid_total": counts["invalid_phone_count"] + counts["invalid_email_count"]}
+    columns = ("total_rows", "invalid_phone_count", "invalid_email_count", "duplicate_count", "unique_clusters", "invalid_total", "invalid_rows")
+    return spark.createDataFrame([tuple(row[c] for c in columns)], ", ".join(f"{c} long" for c in columns))
 
 
 def cluster_summary(df: DataFrame) -> DataFrame:
@@ -36,20 +40,13 @@ def cluster_summary(df: DataFrame) -> DataFrame:
                  _count_if(F.col("is_duplicate")).alias("duplicates")))
 
 
-def qa_checks(result: DataFrame, input_rows: int) -> DataFrame:
-    """The four run invariants as one row of booleans."""
-    per_cluster = cluster_summary(result).agg(
+def qa_checks(result: DataFrame, counts: dict[str, int], input_rows: int) -> DataFrame:
+    """The four invariants of a published run as one row of booleans; ``result`` is read for its clusters only."""
+    return cluster_summary(result).agg(
+        F.lit(counts["total_rows"] == input_rows).alias("rows_match_input"),
+        F.lit(counts["duplicate_count"] >= counts["unique_clusters"]).alias("duplicates_at_least_clusters"),
         F.coalesce(F.bool_and(F.col("masters") == 1), F.lit(True)).alias("one_master_per_cluster"),
         F.coalesce(F.bool_and(F.col("duplicates") >= 1), F.lit(True)).alias("every_cluster_has_duplicate"))
-    totals = run_metrics(result).select(
-        (F.col("total_rows") == F.lit(input_rows)).alias("rows_match_input"),
-        (F.col("duplicate_count") >= F.col("unique_clusters")).alias("duplicates_at_least_clusters"))
-    # Both sides are single-row aggregates.
-    row = totals.collect()[0]
-    return per_cluster.select(
-        F.lit(bool(row["rows_match_input"])).alias("rows_match_input"),
-        F.lit(bool(row["duplicates_at_least_clusters"])).alias("duplicates_at_least_clusters"),
-        "one_master_per_cluster", "every_cluster_has_duplicate")
 
 
 def invalid_reason_breakdown(cleansed: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordweave.functions.headers import parse_row_list
 from recordweave.operators.cleansing import DERIVED_COLUMNS, HELPER_COLUMNS
+from recordweave.operators.selection import bitmaps, rows_in_text, with_picked
 
 INDEX = "original_row_index"
 
@@ -33,13 +33,16 @@ def newest_flag(df: DataFrame) -> DataFrame:
         *df.columns, F.coalesce("_newest", F.lit(False)).alias("_newest"))
 
 
+def _picked(df: DataFrame, exclude_text: str) -> DataFrame:
+    return with_picked(df, bitmaps(rows_in_text(df.sparkSession, exclude_text)), "_picked")
+
+
 def kept_rows(df: DataFrame, selection: str, exclude_text: str | None = None) -> DataFrame:
     """Rows that survive ``selection``; unknown rules and a custom rule without a list keep the oldest."""
     if selection == "keep_all":
         return df
     if selection == "custom" and exclude_text:
-        ids = parse_row_list(exclude_text)
-        return df.filter(~F.col(INDEX).isin(ids)) if ids else df
+        return _picked(df, exclude_text).filter("not _picked").drop("_picked")
     if selection == "keep_newest":
         flagged = newest_flag(df)
         return flagged.filter(F.col("cluster_id").isNull() | F.col("_newest")).drop("_newest")
@@ -51,32 +54,43 @@ def removed_rows(df: DataFrame, selection: str, exclude_text: str | None = None)
     if selection == "keep_all":
         return df.filter(F.lit(False))
     if selection == "custom" and exclude_text:
-        ids = parse_row_list(exclude_text)
-        return df.filter(F.col(INDEX).isin(ids)) if ids else df.filter(F.lit(False))
+        return _picked(df, exclude_text).filter("_picked").drop("_picked")
     if selection == "keep_newest":
         flagged = newest_flag(df)
         return flagged.filter(F.col("cluster_id").isNotNull() & ~F.col("_newest")).drop("_newest")
     return df.filter(F.col("is_duplicate"))
 
 
+def clean_columns(df: DataFrame, mode: str, file2_cols: Sequence[str] = ()) -> list[str]:
+    """What a clean list holds: no helper columns, and in cross mode the second source's own columns."""
+    if mode == "cross":
+        return [c for c in file2_cols if c in df.columns]
+    return [c for c in df.columns if c not in HELPER_COLUMNS]
+
+
+def duplicates_columns(df: DataFrame, mode: str, file2_cols: Sequence[str] = ()) -> list[str]:
+    """What a list of removed rows holds: raw values, the cluster and the row's place."""
+    if mode == "cross":
+        return [*clean_columns(df, mode, file2_cols), "cluster_id", INDEX, "source_file"]
+    return [c for c in df.columns if c not in DUPLICATES_DROPPED]
+
+
+def in_scope(df: DataFrame, mode: str) -> DataFrame:
+    """The rows that a run decides on: in cross mode those of the second source."""
+    return df.filter(F.col("source_file") == "File 2") if mode == "cross" else df
+
+
 def clean_export(df: DataFrame, mode: str, selection: str, exclude_text: str | None = None,
                  file2_cols: Sequence[str] = ()) -> DataFrame:
     """Rows to deliver: internal mode drops the helper columns; cross mode keeps second-source rows
     in the second source's own columns."""
-    kept = kept_rows(df, selection, exclude_text)
-    if mode == "cross":
-        return kept.filter(F.col("source_file") == "File 2").select(*[c for c in file2_cols if c in df.columns])
-    return kept.drop(*HELPER_COLUMNS)
+    return in_scope(kept_rows(df, selection, exclude_text), mode).select(*clean_columns(df, mode, file2_cols))
 
 
 def duplicates_export(df: DataFrame, mode: str, selection: str, exclude_text: str | None = None,
                       file2_cols: Sequence[str] = ()) -> DataFrame:
     """Removed rows for review: cross mode gives second-source rows with their cluster."""
-    removed = removed_rows(df, selection, exclude_text)
-    if mode == "cross":
-        cols = [c for c in file2_cols if c in df.columns] + ["cluster_id", INDEX, "source_file"]
-        return removed.filter(F.col("source_file") == "File 2").select(*cols)
-    return removed.drop(*DUPLICATES_DROPPED)
+    return in_scope(removed_rows(df, selection, exclude_text), mode).select(*duplicates_columns(df, mode, file2_cols))
 
 
 def invalid_export(df: DataFrame) -> DataFrame:
@@ -118,20 +132,3 @@ def review_grid(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
         email.alias("email"), "clean_email", email_status.alias("email_status"),
         raw("website").alias("website"), "clean_website",
         raw("company").alias("company"), "clean_company")
-
-
-def page(df: DataFrame, page_no: int, limit: int = 100) -> DataFrame:
-    """Rows ``page_no*limit`` .. ``+limit-1`` by row index with ``total_rows`` and ``page_count``.
-
-    The row index is dense, so the page is a range filter that Parquet statistics can prune; the
-    total is one scalar count.
-    """
-    if limit <= 0 or page_no < 0:
-        raise ValueError("page must be >= 0 and limit > 0")
-    lo = page_no * limit
-    total = df.count()
-    rows = df.filter((F.col(INDEX) >= lo) & (F.col(INDEX) < lo + limit)).orderBy(INDEX)
-    return rows.withColumns({
-        "total_rows": F.lit(total).cast("long"),
-        "page_count": F.lit(-(-total // limit)).cast("long"),
-    })

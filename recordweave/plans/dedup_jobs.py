@@ -1,12 +1,13 @@
 """De-duplication runs and their linkage stages as jobs over the contact tables.
 
-A full run writes its result as a snapshot (Parquet) with the run's metadata beside it, in a
-folder of its own, so later runs leave earlier results readable. Key-only jobs (one match field, linkage stages) skip the wide rows entirely.
+A full run publishes its result (see ``sources.snapshot``). Exports, pages and reports open the published result of the
+tables as they are, and only start a run when there is none. Key-only jobs (one match field, linkage stages) skip the wide rows entirely.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,51 +21,66 @@ from recordweave.operators.linkage import token_groups as group_tokens
 from recordweave.plans.dedup import (ContactSource, LinkResult, attach, cluster_id_text, keys_only, link,
                                      number_rows)
 from recordweave.plans.inputs import ContactTables
-from recordweave.sources.snapshot import write_snapshot
+from recordweave.sources.snapshot import read_metadata, write_snapshot
+from recordweave.sources.tables import LEADS, MASTER, ORDER_COLUMN
 
 ALL_FIELDS = list(MATCH_FIELDS)
 DEFAULT_FIELDS = ["email", "phone"]
 
 
-def run_and_save(t: ContactTables, job: str, sources: Sequence[ContactSource], mode: str,
-                 fields: Sequence[str]) -> DataFrame:
-    """Run a de-duplication, save the snapshot and metadata for ``job``, and return the snapshot."""
-    result = link(sources, mode, fields, t.area_codes, t.free_domains)
-    file2_cols = sources[1].rows.columns if len(sources) > 1 else []
-    return write_snapshot(attach(result), t.run_folder(job), mode, sources[0].rows.columns, file2_cols)
+@dataclass(frozen=True)
+class Run:
+    """A de-duplication whose result is published under a folder that its job and input tables decide."""
 
+    job: str
+    mode: str
+    tables: tuple[str, ...]
 
-def master_run(t: ContactTables) -> DataFrame:
-    """The default run: master list, internal mode, e-mail and phone."""
-    return run_and_save(t, "dedup_master_internal", [t.master_source()], "internal", DEFAULT_FIELDS)
+    def folder(self, t: ContactTables) -> str:
+        return t.published_folder(self.job, self.tables)
 
+    def again(self, t: ContactTables) -> DataFrame:
+        """Run over the tables as they are and publish the result in place of an earlier one."""
+        sources = [ContactSource(t.table(name), ORDER_COLUMN[name]) for name in self.tables]
+        result = link(sources, self.mode, DEFAULT_FIELDS, t.area_codes, t.free_domains)
+        return write_snapshot(attach(result), result.total_rows, self.folder(t), self.mode, *[s.rows.columns for s in sources])
 
-def cross_run(t: ContactTables, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
-    """Leads against the master list in cross mode."""
-    return run_and_save(t, "dedup_cross_master_leads", [t.master_source(), t.leads_source()], "cross", fields)
+    def published(self, t: ContactTables) -> dict:
+        """The notice of the published result; runs only if the tables as they are have none."""
+        about = read_metadata(t.spark, self.folder(t))
+        if not about:
+            self.again(t)
+            about = read_metadata(t.spark, self.folder(t))
+        return about
+
+    def result(self, t: ContactTables) -> DataFrame:
+        return t.spark.read.parquet(self.published(t)["rows"])
+
+
+MASTER_RUN = Run("dedup_master_internal", "internal", (MASTER,))
+CROSS_RUN = Run("dedup_cross_master_leads", "cross", (MASTER, LEADS))
+BOTH_RUN = Run("dedup_internal_both", "internal", (MASTER, LEADS))
+LEADS_RUN = Run("dedup_leads_internal", "internal", (LEADS,))
 
 
 def dedup_master_internal(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate clusters inside the master list on e-mail and phone; all but the oldest are marked."""
-    return master_run(ContactTables(spark, folder))
+    return MASTER_RUN.again(ContactTables(spark, folder))
 
 
 def dedup_cross_master_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Leads that already exist in the master list are marked; master rows never are."""
-    return cross_run(ContactTables(spark, folder))
+    return CROSS_RUN.again(ContactTables(spark, folder))
 
 
 def dedup_internal_both(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters across master and leads together, keeping the oldest row of each."""
-    t = ContactTables(spark, folder)
-    return run_and_save(t, "dedup_internal_both", [t.master_source(), t.leads_source()], "internal",
-                        DEFAULT_FIELDS)
+    return BOTH_RUN.again(ContactTables(spark, folder))
 
 
 def dedup_leads_internal(spark: SparkSession, folder: str) -> DataFrame:
     """Leads duplicating earlier leads (re-deliveries included), keeping the first landed."""
-    t = ContactTables(spark, folder)
-    return run_and_save(t, "dedup_leads_internal", [t.leads_source()], "internal", DEFAULT_FIELDS)
+    return LEADS_RUN.again(ContactTables(spark, folder))
 
 
 def _master_keys(t: ContactTables, fields: Sequence[str]) -> DataFrame:

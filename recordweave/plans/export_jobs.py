@@ -1,7 +1,7 @@
 """Exports of a run: cleaned rows, removed rows, invalid rows, clusters, the full snapshot, pages
 and the review grid.
 
-Each export runs its input run (which saves a snapshot), reads the snapshot back, applies the
+Each export opens the published result of its run (the run starts only if the tables as they are have none), applies the
 selection rule and projection, and writes CSV with a header in row order. The returned DataFrame
 holds the exported rows.
 """
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordweave.functions.headers import map_columns
 from recordweave.operators import resolve
-from recordweave.plans.dedup_jobs import cross_run, master_run
+from recordweave.plans.dedup_jobs import CROSS_RUN, MASTER_RUN
 from recordweave.plans.inputs import ContactTables
+from recordweave.plans.saved_runs import published_page
 from recordweave.session import join_path
-from recordweave.sources.snapshot import read_metadata, write_csv
+from recordweave.sources.snapshot import write_csv
 
 INDEX = "original_row_index"
 
@@ -28,23 +29,15 @@ def _export(t: ContactTables, job: str, rows: DataFrame, order_by: list[str]) ->
 def _master_export(spark: SparkSession, folder: str, job: str, kind: str, selection: str,
                    exclude_text: str | None = None) -> DataFrame:
     t = ContactTables(spark, folder)
-    snapshot = master_run(t)
-    if kind == "clean":
-        rows = resolve.clean_export(snapshot, "internal", selection, exclude_text)
-    else:
-        rows = resolve.duplicates_export(snapshot, "internal", selection, exclude_text)
-    return _export(t, job, rows, ["row_no"])
+    export = resolve.clean_export if kind == "clean" else resolve.duplicates_export
+    return _export(t, job, export(MASTER_RUN.result(t), "internal", selection, exclude_text), ["row_no"])
 
 
 def _cross_export(spark: SparkSession, folder: str, job: str, kind: str, selection: str) -> DataFrame:
     t = ContactTables(spark, folder)
-    snapshot = cross_run(t)
-    meta = read_metadata(spark, join_path(t.run_folder("dedup_cross_master_leads")))
-    file2_cols = meta.get("file2_cols", [])
-    if kind == "clean":
-        rows = resolve.clean_export(snapshot, "cross", selection, None, file2_cols)
-    else:
-        rows = resolve.duplicates_export(snapshot, "cross", selection, None, file2_cols)
+    about = CROSS_RUN.published(t)
+    export = resolve.clean_export if kind == "clean" else resolve.duplicates_export
+    rows = export(spark.read.parquet(about["rows"]), "cross", selection, None, about["file2_cols"])
     return _export(t, job, rows, ["ingest_seq"])
 
 
@@ -112,29 +105,28 @@ def export_duplicates_cross(spark: SparkSession, folder: str) -> DataFrame:
 def export_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Master rows whose phone or e-mail fails validation, with their flags."""
     t = ContactTables(spark, folder)
-    return _export(t, "export_invalid_rows", resolve.invalid_export(master_run(t)), ["row_no"])
+    return _export(t, "export_invalid_rows", resolve.invalid_export(MASTER_RUN.result(t)), ["row_no"])
 
 
 def export_cluster_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clustered master rows grouped by cluster for review."""
     t = ContactTables(spark, folder)
-    return _export(t, "export_cluster_rows", resolve.cluster_export(master_run(t)), ["cluster_id", INDEX])
+    return _export(t, "export_cluster_rows", resolve.cluster_export(MASTER_RUN.result(t)), ["cluster_id", INDEX])
 
 
 def export_full_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The whole processed master, raw and cleansed side by side, read back from the saved snapshot."""
     t = ContactTables(spark, folder)
-    return _export(t, "export_full_snapshot", master_run(t), [INDEX])
+    return _export(t, "export_full_snapshot", MASTER_RUN.result(t), [INDEX])
 
 
 def records_page(spark: SparkSession, folder: str, page_no: int = 0, limit: int = 100) -> DataFrame:
     """One page of processed rows in row order, with the total count and the page count."""
-    return resolve.page(master_run(ContactTables(spark, folder)), page_no, limit)
+    return published_page(spark, MASTER_RUN.published(ContactTables(spark, folder)), page_no, limit)
 
 
 def review_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The side-by-side review view of the default run."""
     t = ContactTables(spark, folder)
-    snapshot = master_run(t)
+    snapshot = MASTER_RUN.result(t)
     return resolve.review_grid(snapshot, map_columns(t.master.columns))
-

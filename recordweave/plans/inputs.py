@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from recordweave.plans.dedup import ContactSource
 from recordweave.session import join_path, output_root
 from recordweave.sources import tables as T
+from recordweave.sources.files import fingerprint
+
+# Raised when a run gives other results for the same input, so that results published before are not taken for its own.
+RESULT_VERSION = 1
 
 
 @dataclass
@@ -64,3 +69,8 @@ class ContactTables:
     def run_folder(self, job: str) -> str:
         """Output folder of this run of ``job``. Every run has its own, so results handed out earlier stay readable."""
         return join_path(self.job_folder(job), self.run_id)
+
+    def published_folder(self, job: str, tables: Sequence[str]) -> str:
+        """Folder where results of ``job`` over these tables are published; another one once a table's files change."""
+        inputs = fingerprint(self.spark, *[join_path(self.folder, f"{name}.parquet") for name in (*tables, T.AREA_CODES, T.FREE_MAIL)])
+        return join_path(self.job_folder(job), f"{RESULT_VERSION}-{inputs}")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from recordweave.operators.components import connected_components
 from recordweave.operators.linkage import INDEX, match_tokens, star_edges
 from recordweave.operators.resolve import row_state, value_status
-from recordweave.plans.dedup import attach, link, narrow_result, number_rows
-from recordweave.plans.dedup_jobs import ALL_FIELDS, DEFAULT_FIELDS, cross_keys
+from recordweave.plans.dedup import narrow_result, number_rows
+from recordweave.plans.dedup_jobs import ALL_FIELDS, CROSS_RUN, DEFAULT_FIELDS, MASTER_RUN, cross_keys
 from recordweave.plans.inputs import ContactTables
 from recordweave.session import cut_lineage, join_path
 
@@ -22,7 +22,7 @@ def dedup_cross_website_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_grid_cross(spark: SparkSession, folder: str) -> DataFrame:
     """The review view of leads against the master list, each table's raw values in its own columns."""
-    rows = attach(cross_keys(ContactTables(spark, folder), DEFAULT_FIELDS))
+    rows = CROSS_RUN.result(ContactTables(spark, folder))
     # A row has raw values of its own table only.
     phone_status, email_status = value_status(F.coalesce("phone", "mobile_phone"), F.coalesce("email", "email_address"))
     return rows.select(
@@ -84,9 +84,8 @@ def merge_clusters(rows: DataFrame) -> DataFrame:
 def master_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """The master list with each duplicate cluster merged into one record, written as a table of its own."""
     t = ContactTables(spark, folder)
-    rows = attach(link([t.master_source()], "internal", DEFAULT_FIELDS, t.area_codes, t.free_domains))
     target = join_path(t.run_folder("master_golden_records"), "master")
-    merge_clusters(rows).write.parquet(target)
+    merge_clusters(MASTER_RUN.result(t)).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -112,6 +111,4 @@ def mixed_clusters(rows: DataFrame) -> DataFrame:
 
 def false_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of the default run that join different people through a shared phone or mailbox."""
-    t = ContactTables(spark, folder)
-    result = link([t.master_source()], "internal", DEFAULT_FIELDS, t.area_codes, t.free_domains)
-    return mixed_clusters(narrow_result(result))
+    return mixed_clusters(MASTER_RUN.result(ContactTables(spark, folder)))

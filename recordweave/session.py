@@ -59,14 +59,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which run snapshots and exports are written.
 
-    Taken from the session setting ``recordweave.output.dir``; otherwise a ``runs`` folder beside the
-    checkpoints, which is shared by all executors on a cluster.
+    Taken from the session setting ``recordweave.output.dir``; otherwise a ``runs`` folder inside the configured
+    checkpoint folder, which all executors and later sessions share.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    root = checkpoint_dir(spark)
-    return root.rstrip("/") + "/runs"
+    # Spark keeps each session's checkpoints in a subfolder of the configured folder.
+    return join_path(checkpoint_dir(spark).rstrip("/").rpartition("/")[0], "runs")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

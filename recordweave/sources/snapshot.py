@@ -1,56 +1,79 @@
-"""Run snapshots and exports.
+"""Published results of runs, and exports.
 
-A de-duplication run is saved as a Parquet snapshot with a one-line JSON metadata file beside it
-(mode and the headers of both inputs). Exports read the snapshot back, so a run is computed once
-and exported many times; column pruning makes each export read only what it writes.
+A run's result is written to a folder of its own and then published by one small file, its notice, which names that
+folder. Readers follow the newest notice, so they see a result whole or not at all, and running again with the same run
+folder replaces what they see. Tables that were read earlier stay readable, because nothing is overwritten.
+
+The notice also holds the run's mode and headers, counts that were taken while the rows were written, and the first and last row
+index of every file. Rows are in index order over the files, so a page of rows opens only the files that hold it.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from recordweave.operators.metrics import run_counts
 from recordweave.session import join_path
+from recordweave.sources.files import file_names, put_file, read_file
 
+INDEX = "original_row_index"
+ROWS_PER_FILE = 100_000
 
 # Raw values are written as they are, outer white space included; timestamps as text in a fixed format.
 CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def write_snapshot(df: DataFrame, folder: str, mode: str, file1_cols: Sequence[str],
-                   file2_cols: Sequence[str] = (), sort_by: str = "original_row_index") -> DataFrame:
-    """Write ``df`` and its metadata under ``folder`` (overwriting a previous attempt); return the snapshot.
+def write_snapshot(df: DataFrame, total_rows: int, folder: str, mode: str, file1_cols: Sequence[str],
+                   file2_cols: Sequence[str] = ()) -> DataFrame:
+    """Write the result ``df`` of a run and publish it as the newest of ``folder``; returns the written rows.
 
-    Each file is sorted by ``sort_by`` (a local sort, no shuffle), so row-group statistics let a page
-    of row indexes skip most of every file.
+    Row indexes run from 0 to ``total_rows``, so a row's file follows from its index, without a sample of the rows.
     """
-    spark = df.sparkSession
-    out = df.sortWithinPartitions(sort_by) if sort_by in df.columns else df
-    out.write.mode("overwrite").parquet(join_path(folder, "snapshot"))
-    meta = {"mode": mode, "file1_cols": list(file1_cols), "file2_cols": list(file2_cols)}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(join_path(folder, "metadata"))
-    return read_snapshot(spark, folder)
+    spark, rows = df.sparkSession, join_path(folder, "results", uuid.uuid4().hex)
+    counts = Observation()
+    (df.repartitionById(max(1, -(-total_rows // ROWS_PER_FILE)), (F.col(INDEX) / ROWS_PER_FILE).cast("int")).sortWithinPartitions(INDEX)
+     .observe(counts, *[c.alias(name) for name, c in run_counts().items()]).write.parquet(rows))
+    # One line per file of the result.
+    files = (spark.read.parquet(rows).groupBy(F.col("_metadata.file_name").alias("name"))
+             .agg(F.min(INDEX).alias("first"), F.max(INDEX).alias("last")).orderBy("first").collect())
+    notice = {"rows": rows, "mode": mode, "file1_cols": list(file1_cols), "file2_cols": list(file2_cols),
+              "counts": {name: counts.get.get(name) or 0 for name in run_counts()}, "files": [list(f) for f in files]}
+    number = len(file_names(spark, join_path(folder, "notices")))
+    put_file(spark, join_path(folder, "notices"), f"{number:010d}-{uuid.uuid4().hex}.json", json.dumps(notice))
+    return spark.read.parquet(rows)
+
+
+def read_metadata(spark: SparkSession, folder: str) -> dict:
+    """The newest notice of a run folder: ``rows, mode, file1_cols, file2_cols, counts, files``; empty when nothing is published."""
+    names = file_names(spark, join_path(folder, "notices"))
+    return json.loads(read_file(spark, join_path(folder, "notices", names[-1]))) if names else {}
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(join_path(folder, "snapshot"))
+    """The newest published result of a run folder."""
+    about = read_metadata(spark, folder)
+    if not about:
+        raise FileNotFoundError(f"no finished run in {folder}")
+    return spark.read.parquet(about["rows"])
 
 
-def read_metadata(spark: SparkSession, folder: str) -> dict:
-    line = spark.read.text(join_path(folder, "metadata")).first()
-    return json.loads(line[0]) if line else {}
+def read_row_range(spark: SparkSession, about: dict, first: int, last: int) -> DataFrame:
+    """Rows ``first`` to ``last`` of a published result in order, from the files that hold them; ``about`` is its notice."""
+    held = [join_path(about["rows"], name) for name, low, high in about["files"] if low <= last and high >= first]
+    rows = spark.read.parquet(*held) if held else spark.read.parquet(about["rows"]).limit(0)
+    return rows.filter(F.col(INDEX).between(first, last)).orderBy(INDEX)
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as CSV with a header, sorted by ``order_by`` across the part files.
+    """Write ``df`` as CSV with a header to a new folder, sorted by ``order_by`` across the part files.
 
     A range-partitioned sort keeps the write parallel; part files are in order by name.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).options(**CSV_FORMAT).csv(path)
-
-
+    out.write.option("header", True).options(**CSV_FORMAT).csv(path)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from recordweave.operators import resolve
+from recordweave.operators import resolve, selection
 from recordweave.plans import dedup, report_jobs, request_jobs, sample_jobs
 from recordweave.plans.inputs import ContactTables
 
@@ -45,9 +45,15 @@ def test_requests_keep_and_remove_whole_scope(spark, data_dir):
             kept = resolve.clean_export(snap, "internal", r.selection, text).count()
             removed = resolve.duplicates_export(snap, "internal", r.selection, text).count()
         assert (r.kept_rows, r.removed_rows) == (kept, removed)
-        if r.selection == "custom" and removed:
-            exported = spark.read.option("header", True).csv(r.exports).count()
-            assert exported == removed
+        if r.selection == "custom":
+            # The two written lists share no row and hold the whole scope.
+            key, lists = ("ingest_seq" if r.mode == "cross" else "row_no"), []
+            for name, rows in (("clean", kept), ("duplicates", removed)):
+                folder_of_request = os.path.join(r.exports, name, f"request_id={r.request_id}")
+                read = spark.read.options(header=True, multiLine=True, escape='"').csv(folder_of_request) if rows else None
+                lists.append({x[0] for x in read.select(key).collect()} if rows else set())
+                assert len(lists[-1]) == rows
+            assert not lists[0] & lists[1] and len(lists[0] | lists[1]) == kept + removed
     default = [r for r in out if r.mode == "internal" and r.run_fields == ["email", "phone"]
                and r.selection == "keep_oldest"]
     if default:
@@ -71,3 +77,11 @@ def test_planted_pairs_are_found_and_invalid_share(spark, data_dir):
         assert any({("File 1", k), ("File 2", k)} <= members for members in clusters.values())
     share = out.agg(F.avg((~F.col("is_valid_phone")).cast("double"))).first()[0]
     assert 0.05 < share < 0.15
+
+
+def test_a_list_of_many_rows(spark):
+    rows = spark.range(300_000).withColumnRenamed("id", "original_row_index")
+    picked = set(range(0, 300_000, 3)) | {32_767, 32_768, 299_999}
+    text = ",".join(map(str, picked)) + ",abc, 7.5,-3,999999999,5 5"
+    marked = selection.with_picked(rows, selection.bitmaps(selection.rows_in_text(spark, text)), "picked")
+    assert {r[0] for r in marked.filter("picked").collect()} == picked and marked.count() == 300_000
