@@ -31,7 +31,9 @@ def html_lines(html: Column) -> Column:
 
     One that is never closed goes on to the end of the page.
     """
-    text = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)", "")
+    # What is added at the end closes whatever is open and is taken out with it, or by itself.
+    closed = F.concat(html, F.lit("<script></script><style></style><!---->"))
+    text = F.regexp_replace(closed, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "")
     for line_break in "\n\r":
         text = F.replace(text, F.lit(line_break), F.lit(" "))
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")

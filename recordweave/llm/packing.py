@@ -14,13 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordweave.llm.byte_bpe import CUT, PieceCache, text_encoder
+from recordweave.llm.byte_bpe import CUT, PieceCache, id_bytes, text_encoder
 
 ID_BYTES = 4
 # Remainders kept at hand in a task, and bytes of ids in one batch of results.
@@ -94,11 +93,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
 
-        def as_bytes(ids: list[int]) -> bytes:
-            return np.array(ids, "<u4").tobytes()
-
-        cache = PieceCache(encoder.after_space, as_bytes)
-        end = as_bytes([end_id])
+        cache, end = PieceCache(encoder.after_space, id_bytes), id_bytes([end_id])
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         window = capacity * ID_BYTES
         id_type = None
@@ -106,9 +101,9 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
         def packed(text: str, doc_id: object) -> Iterator[tuple[int, int, Piece]]:
             if encoder.in_pieces(text):
                 first, *rest = CUT(text)
-                ids = b"".join([as_bytes(encoder.merges.encode_ordinary(first)), *map(cache.__getitem__, rest), end])
+                ids = b"".join([id_bytes(encoder.merges.encode_ordinary(first)), *map(cache.__getitem__, rest), end])
             else:
-                ids = as_bytes(encoder.whole(text)) + end
+                ids = id_bytes(encoder.whole(text)) + end
             tokens = len(ids) // ID_BYTES
             whole = len(ids) - len(ids) % window
             for at in range(0, whole, window):
