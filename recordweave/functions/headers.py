@@ -6,7 +6,6 @@ These run on the Spark driver over column names and user options only; no rows p
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Mapping, Sequence
 
 # Header keywords per standard field, in the order fields are resolved.
@@ -47,21 +46,3 @@ def map_columns(columns: Sequence[str], chosen: Mapping[str, str] | None = None)
     found |= chosen or {}
     found["first_name"] = found["first_name"] or found["name"]
     return {field: column for field, column in found.items() if column}
-
-
-def _decimal_value(item: str) -> int | None:
-    stripped = item.strip()
-    if stripped and all(unicodedata.decimal(ch, None) is not None for ch in stripped):
-        return int("".join(str(unicodedata.decimal(ch)) for ch in stripped))
-    return None
-
-
-def parse_row_list(text: str | None) -> list[int]:
-    """Row indexes from a comma list: items that are all decimal digits (any script) after trimming.
-
-    Anything else ('abc', '7.5', '-3', '') is skipped; order and repeats are kept.
-    """
-    if not text:
-        return []
-    values = [_decimal_value(item) for item in text.split(",")]
-    return [v for v in values if v is not None]

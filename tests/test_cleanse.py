@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordweave.functions import cleanse as C
-from recordweave.functions.headers import map_columns, parse_row_list
+from recordweave.functions.headers import map_columns
+from recordweave.operators.selection import rows_in_text
 
 NBSP = " "
 
@@ -114,9 +115,9 @@ def test_phone_flags(spark):
         (False, True, True), (True, True, True)]
 
 
-def test_option_parsing():
-    assert parse_row_list("0, 5,abc,7.5, 12,-3,,٣") == [0, 5, 12, 3]
-    assert parse_row_list("") == []
+def test_row_lists(spark):
+    assert [r[0] for r in rows_in_text(spark, "0, 5,abc,7.5, 12,-3,,٣").collect()] == [0, 5, 12, 3]
+    assert rows_in_text(spark, "").count() == 0
 
 
 def test_optional_website_and_company_forms(spark):
