@@ -419,7 +419,49 @@ STREAM_LEAD_QUALITY_HOURLY = (
     f"AS late_leads FROM ({cleansed('lead_submissions', 'File 2', source=FIRST_DELIVERIES)}) "
     "WHERE captured_at IS NOT NULL GROUP BY ALL")
 
+BOTH_TABLES = ["crm_master", "lead_submissions"]
+_HELD = ("(SELECT cluster_id, CASE WHEN source_file = 'File 1' THEN 'crm_master' ELSE 'campaign:' || coalesce(campaign, '') END AS list, "
+         "count(*) AS n FROM result WHERE cluster_id IS NOT NULL GROUP BY ALL)")
+LIST_OVERLAP = _on_run(
+    BOTH_TABLES, "internal",
+    "SELECT a.list AS list_a, b.list AS list_b, CAST(count(*) AS BIGINT) AS shared_contacts, CAST(sum(a.n) AS BIGINT) AS rows_a, "
+    f"CAST(sum(b.n) AS BIGINT) AS rows_b FROM {_HELD} a JOIN {_HELD} b ON a.cluster_id = b.cluster_id AND a.list < b.list GROUP BY ALL")
+MAILING_CONSENT_LIST = (
+    "SELECT clean_email, arg_max(consent, (received_at, ingest_seq)) FILTER (WHERE consent IS NOT NULL) AS consent, "
+    "max(received_at) FILTER (WHERE consent IS NOT NULL) AS decided_at, CAST(count(ingest_seq) AS BIGINT) AS submissions, "
+    "CAST(count(row_no) AS BIGINT) AS master_rows FROM ("
+    f"SELECT * FROM ({cleansed('lead_submissions', 'File 2', source=FIRST_DELIVERIES)}) UNION ALL BY NAME "
+    f"SELECT * FROM ({cleansed('crm_master', 'File 1')})) WHERE is_valid_email GROUP BY clean_email")
+_COMPANY_ROWS = (
+    "SELECT * REPLACE (CASE WHEN contains(clean_website, '.') THEN clean_website ELSE '' END AS clean_website) FROM ("
+    f"SELECT * FROM ({cleansed('crm_master', 'File 1')}) UNION ALL BY NAME "
+    f"SELECT * FROM ({cleansed('lead_submissions', 'File 2', '(SELECT count(*) FROM crm_master)')}))")
+COMPANY_DIRECTORY = (
+    f"WITH RECURSIVE {linkage_ctes(_COMPANY_ROWS, ['company', 'website'])}, "
+    "member AS (SELECT r.*, coalesce(c.label, r.original_row_index) AS company_index FROM rows r LEFT JOIN comp c "
+    "USING (original_row_index) WHERE clean_company <> '' OR clean_website <> ''), "
+    "named AS (SELECT company_index, field, token, count(*) AS n FROM member JOIN tok ON i = original_row_index GROUP BY ALL), "
+    "best AS (SELECT company_index, field, token FROM named "
+    "QUALIFY row_number() OVER (PARTITION BY company_index, field ORDER BY n DESC, token) = 1) "
+    "SELECT m.company_index, any_value(c.token) AS company, any_value(w.token) AS website, "
+    "CAST(count(DISTINCT nullif(clean_company, '')) AS BIGINT) AS spellings, CAST(count(DISTINCT nullif(clean_name, '')) AS BIGINT) AS people, "
+    "CAST(count(*) FILTER (WHERE source_file = 'File 1') AS BIGINT) AS master_rows, "
+    "CAST(count(*) FILTER (WHERE source_file = 'File 2') AS BIGINT) AS lead_rows FROM member m "
+    "LEFT JOIN best c ON c.company_index = m.company_index AND c.field = 'company' "
+    "LEFT JOIN best w ON w.company_index = m.company_index AND w.field = 'website' GROUP BY m.company_index")
+DEDUP_KEEP_EVERY_PERSON = _on_run(
+    ["crm_master"], "internal",
+    "SELECT r.row_no, r.cluster_id, CASE WHEN r.cluster_id IS NULL THEN r.row_no WHEN r.clean_name = '' THEN s.row_no ELSE p.row_no END AS kept_row_no, "
+    "r.is_duplicate AND r.clean_name <> '' AND r.row_no = p.row_no AS restored FROM result r "
+    "LEFT JOIN (SELECT cluster_id, row_no FROM result WHERE NOT is_duplicate) s ON s.cluster_id = r.cluster_id "
+    "LEFT JOIN (SELECT cluster_id, clean_name, arg_min(row_no, original_row_index) AS row_no FROM result WHERE cluster_id IS NOT NULL "
+    "GROUP BY ALL) p ON p.cluster_id = r.cluster_id AND p.clean_name = r.clean_name")
+
 REFERENCE_SQL = {
+    "list_overlap": LIST_OVERLAP,
+    "mailing_consent_list": MAILING_CONSENT_LIST,
+    "company_directory": COMPANY_DIRECTORY,
+    "dedup_keep_every_person": DEDUP_KEEP_EVERY_PERSON,
     "clean_phone_values": CLEAN_PHONE_VALUES,
     "clean_email_values": CLEAN_EMAIL_VALUES,
     "clean_website_values": CLEAN_WEBSITE_VALUES,

@@ -44,9 +44,14 @@ def write_snapshot(df: DataFrame, total_rows: int, folder: str, mode: str, file1
              .agg(F.min(INDEX).alias("first"), F.max(INDEX).alias("last")).orderBy("first").collect())
     notice = {"rows": rows, "mode": mode, "file1_cols": list(file1_cols), "file2_cols": list(file2_cols),
               "counts": {name: counts.get.get(name) or 0 for name in run_counts()}, "files": [list(f) for f in files]}
+    put_notice(spark, folder, notice)
+    return spark.read.parquet(rows)
+
+
+def put_notice(spark: SparkSession, folder: str, notice: dict) -> None:
+    """Make ``notice`` the newest of ``folder``."""
     number = len(file_names(spark, join_path(folder, "notices")))
     put_file(spark, join_path(folder, "notices"), f"{number:010d}-{uuid.uuid4().hex}.json", json.dumps(notice))
-    return spark.read.parquet(rows)
 
 
 def read_metadata(spark: SparkSession, folder: str) -> dict:

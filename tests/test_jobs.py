@@ -7,12 +7,16 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from recordweave.plans import cleansing_jobs, dedup_jobs, export_jobs, report_jobs
+from recordweave.plans import cleansing_jobs, dedup_jobs, export_jobs, list_jobs, report_jobs
 from recordweave.plans.sql import REFERENCE_SQL
 
 TABLES = ["crm_master", "lead_submissions", "dedup_requests", "area_code_list", "free_mail_domains", "pages"]
 
 JOBS = {
+    "list_overlap": list_jobs.list_overlap,
+    "mailing_consent_list": list_jobs.mailing_consent_list,
+    "company_directory": list_jobs.company_directory,
+    "dedup_keep_every_person": list_jobs.dedup_keep_every_person,
     "clean_phone_values": cleansing_jobs.clean_phone_values,
     "clean_company_values": cleansing_jobs.clean_company_values,
     "pages_domain": cleansing_jobs.pages_domain,
