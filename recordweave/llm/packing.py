@@ -4,10 +4,10 @@ Long documents fill whole sequences by themselves. What remains of every documen
 slack: the longest remainder opens a sequence, and a subset-sum over the lengths still at hand finds the
 combination that comes closest to filling it. The reachable sums are the bits of one integer, so adding a
 length is a shift, and walking back over the stored steps tells how many pieces of each length to take. A
-combination is used as often as the pieces at hand allow.
+combination is used as often as the pieces at hand allow. When no combination fills a sequence, the longest piece left is cut.
 
 Each task packs its own documents, so nothing is shuffled and a lost task is simply run again. A task keeps a
-bounded number of remainders at hand and only its last sequences can stay partly empty.
+bounded number of remainders at hand and only its last sequence can stay partly empty.
 """
 
 from __future__ import annotations
@@ -77,16 +77,26 @@ class Packer:
         self.pieces[len(piece[2]) // ID_BYTES].append(piece)
         self.count += 1
 
-    def fill(self, everything: bool) -> Iterator[tuple[int, int, Piece]]:
-        """Sequences from the pieces at hand; unless ``everything`` must go, only while they come out full."""
-        while self.count:
+    def fill(self, keep: int = 0) -> Iterator[tuple[int, int, Piece]]:
+        """Sequences from the pieces at hand until at most ``keep`` pieces are left."""
+        while self.count > keep:
             available = [len(p) for p in self.pieces]
             use = closest_fill(available, self.capacity)
-            if not everything and sum(n * k for n, k in use.items()) < self.capacity:
-                return
-            for _ in range(min(available[n] // k for n, k in use.items())):
-                yield from self.sequence([self.pieces[n].pop() for n, k in use.items() for _ in range(k)])
-                self.count -= sum(use.values())
+            gap = self.capacity - sum(n * k for n, k in use.items())
+            for _ in range(1 if gap else min(available[n] // k for n, k in use.items())):
+                chosen = [self.pieces[n].pop() for n, k in use.items() for _ in range(k)]
+                self.count -= len(chosen)
+                # Whatever is left is longer than the gap, or it would have been chosen.
+                if gap and self.count:
+                    chosen.append(self.cut(gap))
+                yield from self.sequence(chosen)
+
+    def cut(self, length: int) -> Piece:
+        """The first ``length`` ids of the longest piece at hand; the rest stays."""
+        doc_id, start, ids, tokens = next(p for p in reversed(self.pieces) if p).pop()
+        self.count -= 1
+        self.add((doc_id, start + length, ids[length * ID_BYTES:], tokens))
+        return doc_id, start, ids[:length * ID_BYTES], tokens
 
 
 def _pack(tokenizer: str, capacity: int, end_id: int):
@@ -111,7 +121,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
             if whole < len(ids):
                 packer.add((doc_id, whole // ID_BYTES, ids[whole:], tokens))
             if packer.count >= PIECES_AT_HAND:
-                yield from packer.fill(everything=False)
+                yield from packer.fill(keep=PIECES_AT_HAND // 2)
 
         def batch_of(rows: list[tuple[int, int, Piece]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
@@ -130,7 +140,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
                 id_type = batch.schema.field(0).type
                 for doc_id, text in zip(batch.column(0), batch.column(1)):
                     yield from packed(text.as_py() or "", doc_id.as_py())
-            yield from packer.fill(everything=True)
+            yield from packer.fill()
 
         rows, size = [], 0
         for row in all_rows():

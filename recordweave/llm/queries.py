@@ -90,7 +90,8 @@ def alternating_weights(docs: DataFrame, source_col: str = "source") -> DataFram
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of one and a half times the corpus."""
     docs = documents(spark, folder)
-    mixed = mixing.mix_sources(docs, alternating_weights(docs), growth=1.5)
+    # Between documents of a source, longer ones have better odds of being taken once more.
+    mixed = mixing.mix_sources(docs, alternating_weights(docs), growth=1.5, preference=F.log2(F.octet_length("text") + 2))
     return mixed.select("doc_id", mixing.word_count(F.col("text")).alias("size"), "source_size", "target", "copies").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 

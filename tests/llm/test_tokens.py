@@ -64,6 +64,25 @@ def test_packed_pieces_make_up_every_document(spark):
     assert sum(ends.values()) >= 0.97 * 64 * len(ends)
 
 
+def test_pieces_that_fill_no_sequence_are_cut():
+    packer, rows = packing.Packer(1024, 0), []
+    for doc in range(2000):
+        packer.add((doc, 1024, np.arange(600, dtype=np.uint32).tobytes(), 1624))
+        if packer.count >= 500:
+            rows += packer.fill(keep=250)
+            assert packer.count <= 250
+    rows += packer.fill()
+    used, found = {}, {}
+    for sequence, offset, (doc, start, ids, _) in rows:
+        assert offset == used.get(sequence, 0)
+        used[sequence] = offset + len(ids) // 4
+        found.setdefault(doc, []).append((start, ids))
+    assert len(used) == -(-2000 * 600 // 1024) and max(used.values()) == 1024
+    for pieces in found.values():
+        assert np.array_equal(np.frombuffer(b"".join(ids for _, ids in sorted(pieces)), np.uint32), np.arange(600))
+        assert sorted(pieces)[0][0] == 1024
+
+
 def test_closest_fill_equals_exhaustive_search():
     rng = random.Random(2)
     for _ in range(200):
