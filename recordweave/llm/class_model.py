@@ -146,7 +146,7 @@ def exchange_classes(follows: np.ndarray, classes: int, passes: int = PASSES) ->
 class Numbered(dict):
     """Numbers words as they turn up and keeps the context class of each."""
 
-    def __init__(self, context_class: np.ndarray, slots: Slots) -> None:
+    def __init__(self, context_class: list[int], slots: Slots) -> None:
         super().__init__()
         self.context_class, self.slots, self.contexts = context_class, slots, []
 
@@ -159,13 +159,14 @@ class Numbered(dict):
 def _count_contexts(unit_words: tuple[bytes, ...], context_class: np.ndarray):
     """How often each word follows each context class: ``word, context, n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = _unit_slots(unit_words)
-        words, waiting, size = Numbered(context_class, slots), [], 0
+        slots, class_of_unit = _unit_slots(unit_words), context_class.tolist()
+        words, waiting, size = Numbered(class_of_unit, slots), [], 0
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def add_up() -> None:
             nonlocal pairs, counts, waiting, size
-            new, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+            at = np.concatenate([np.zeros((2, 0), np.int64), *waiting], axis=1)
+            new, n = np.unique(at[1] * CLASSES + np.array(words.contexts, np.int64)[at[0]], return_counts=True)
             both, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
             pairs, waiting, size = both, [], 0
@@ -182,14 +183,13 @@ def _count_contexts(unit_words: tuple[bytes, ...], context_class: np.ndarray):
             for text in utf8(batch.column(0)):
                 tokens = words_of(text)
                 at = np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens))
-                before = np.fromiter(map(words.contexts.__getitem__, np.concatenate([at[-1:], at[:-1]])), np.int64, len(at))
-                waiting.append(at * CLASSES + before)
+                waiting.append(np.stack([np.concatenate([at[-1:], at[:-1]]), at]))
                 size += len(at)
                 if size >= ADDED_AT_ONCE:
                     add_up()
                 if len(words) >= COUNTED_WORDS:
                     yield from flushed()
-                    words = Numbered(context_class, slots)
+                    words = Numbered(class_of_unit, slots)
                     pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         yield from flushed()
     return run
@@ -205,8 +205,7 @@ class WordClasses:
     def of_endings(self) -> np.ndarray:
         return (self.endings @ self.likeness).argmax(1)
 
-    def of_words(self, words: list[bytes], contexts: np.ndarray) -> np.ndarray:
-        ending = np.fromiter((ending_unit(w) - OWN_UNITS for w in words), np.int64, len(words))
+    def of_words(self, ending: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         return ((contexts + self.endings[ending]) @ self.likeness).argmax(1)
 
 
@@ -229,7 +228,7 @@ def _sum_classes(classes: WordClasses):
         sums = np.zeros((CLASSES + 2, CLASSES))
         for batch in batches:
             contexts = context_counts(batch.column(2))
-            label = classes.of_words(batch.column(0).to_pylist(), contexts)
+            label = classes.of_words(batch.column(0).to_numpy(), contexts)
             for context in range(CLASSES):
                 sums[context] += np.bincount(label, contexts[:, context], CLASSES)
             sums[CLASSES] += np.bincount(label, minlength=CLASSES)
@@ -241,8 +240,8 @@ def _sum_classes(classes: WordClasses):
 def _label_words(classes: WordClasses):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label = classes.of_words(batch.column(0).to_pylist(), context_counts(batch.column(2)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(label, pa.int32())], ["word", "n", "class"])
+            label = classes.of_words(batch.column(0).to_numpy(), context_counts(batch.column(2)))
+            yield pa.RecordBatch.from_arrays([batch.column(3), batch.column(1), pa.array(label, pa.int32())], ["word", "n", "class"])
     return run
 
 
@@ -301,14 +300,16 @@ def fit(texts: DataFrame, text_col: str = "text") -> ClassModel:
         texts.mapInArrow(_count_contexts(unit_words, context_class), "word binary, context int, n long")
         # Both groupings use this partitioning. A task sends a word once per context at most.
         .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("contexts")))
+        .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("contexts"))
+        # The same number as in ``ending_unit``.
+        .select((F.crc32(F.substring("word", -3, 3)) % ENDINGS).alias("ending"), "n", "contexts", "word"))
     of_endings = contexts_of_units[:, OWN_UNITS:].T
     endings = ENDING_OCCURRENCES * (of_endings + 1 / CLASSES) / (of_endings.sum(1, keepdims=True) + 1)
     table = contexts_of_units @ member
     for _ in range(WORD_PASSES):
         classes = WordClasses(likeness_of(table), endings)
         sums = np.zeros((CLASSES + 2) * CLASSES)
-        cells = seen.mapInArrow(_sum_classes(classes), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        cells = seen.drop("word").mapInArrow(_sum_classes(classes), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         sums[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
         table, (known, once) = sums.reshape(-1, CLASSES)[:CLASSES], sums.reshape(-1, CLASSES)[CLASSES:]
 
