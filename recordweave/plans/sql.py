@@ -457,7 +457,26 @@ DEDUP_KEEP_EVERY_PERSON = _on_run(
     "LEFT JOIN (SELECT cluster_id, clean_name, arg_min(row_no, original_row_index) AS row_no FROM result WHERE cluster_id IS NOT NULL "
     "GROUP BY ALL) p ON p.cluster_id = r.cluster_id AND p.clean_name = r.clean_name")
 
+def _newer_values(field: str, usable: str, fills_only: bool) -> str:
+    master, lead, clean = FIELDS["crm_master"][field], FIELDS["lead_submissions"][field], f"clean_{field}"
+    taken = (f"SELECT row_no, any_value(m.{master}) AS old_value, any_value(m.{clean}) AS old_clean, any_value(m.{usable}) AS old_usable, "
+             f"arg_max(l.{lead}, l.ingest_seq) AS new_value, arg_max(l.{clean}, l.ingest_seq) AS new_clean, max(l.ingest_seq) AS ingest_seq "
+             f"FROM m JOIN l ON m.clean_name = l.clean_name AND m.clean_name <> '' AND ((m.is_valid_phone AND l.is_valid_phone AND m.clean_phone = l.clean_phone) "
+             "OR (m.is_valid_email AND l.is_valid_email AND m.clean_email = l.clean_email)) "
+             f"AND (m.created_at IS NULL OR l.received_at > m.created_at) AND l.{usable} GROUP BY row_no")
+    return (f"SELECT row_no, '{field}' AS field, old_value, new_value, ingest_seq, NOT old_usable AS gap FROM ({taken}) "
+            f"WHERE new_clean <> old_clean{' AND NOT old_usable' if fills_only else ''}")
+
+
+_WITH_USABLE = "SELECT *, clean_website <> '' AS has_website, clean_company <> '' AS has_company FROM"
+MASTER_UPDATES_FROM_LEADS = (
+    f"WITH m AS ({_WITH_USABLE} ({cleansed('crm_master', 'File 1')})), "
+    f"l AS ({_WITH_USABLE} ({cleansed('lead_submissions', 'File 2', source=FIRST_DELIVERIES)})) " + " UNION ALL ".join([
+        _newer_values("phone", "is_valid_phone", False), _newer_values("email", "is_valid_email", False),
+        _newer_values("website", "has_website", True), _newer_values("company", "has_company", True)]))
+
 REFERENCE_SQL = {
+    "master_updates_from_leads": MASTER_UPDATES_FROM_LEADS,
     "list_overlap": LIST_OVERLAP,
     "mailing_consent_list": MAILING_CONSENT_LIST,
     "company_directory": COMPANY_DIRECTORY,

@@ -7,12 +7,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from recordweave.plans import cleansing_jobs, dedup_jobs, export_jobs, list_jobs, report_jobs
+from recordweave.plans import cleansing_jobs, dedup_jobs, export_jobs, list_jobs, report_jobs, upkeep_jobs
 from recordweave.plans.sql import REFERENCE_SQL
 
 TABLES = ["crm_master", "lead_submissions", "dedup_requests", "area_code_list", "free_mail_domains", "pages"]
 
 JOBS = {
+    "master_updates_from_leads": upkeep_jobs.master_updates_from_leads,
     "list_overlap": list_jobs.list_overlap,
     "mailing_consent_list": list_jobs.mailing_consent_list,
     "company_directory": list_jobs.company_directory,
