@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,6 +196,36 @@ def _count_contexts(unit_words: tuple[bytes, ...], context_class: np.ndarray):
     return run
 
 
+def _word_rows(names: pa.Array, cells: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """One row per word; ``cells`` are its number times CLASSES plus a context, sorted, and ``sums`` how often each occurs."""
+    owner = cells // CLASSES
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(names)))])
+    contexts = pa.StructArray.from_arrays([pa.array(cells % CLASSES, pa.int32()), pa.array(sums)], ["context", "n"])
+    totals = np.bincount(owner, sums, len(names)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([names, pa.array(totals), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), contexts)], ["word", "n", "contexts"])
+
+
+def _gather_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums ``word, context, n``, sorted by word, as one row per word with a list of its contexts."""
+    # A word may go on in the next batch, so the last one waits with its contexts added up.
+    word, context, n = pa.array([], pa.binary()), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        word = pa.concat_arrays([word, batch.column(0)])
+        context, n = np.concatenate([context, batch.column(1).to_numpy()]), np.concatenate([n, batch.column(2).to_numpy()])
+        starts = np.concatenate([[True], pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)])
+        names = word.take(pa.array(starts.nonzero()[0]))
+        cells, place = np.unique((np.cumsum(starts) - 1) * CLASSES + context, return_inverse=True)
+        sums, waiting = np.bincount(place, n).astype(np.int64), (len(names) - 1) * CLASSES
+        done = np.searchsorted(cells, waiting)
+        yield _word_rows(names[:-1], cells[:done], sums[:done])
+        context, n = cells[done:] - waiting, sums[done:]
+        word = names.take(pa.array(np.full(len(n), len(names) - 1)))
+    if len(word):
+        yield _word_rows(word[:1], context, n)
+
+
 @dataclass
 class WordClasses:
     """Decides every word's class from the contexts that it was seen in and from its ending."""
@@ -298,9 +329,9 @@ def fit(texts: DataFrame, text_col: str = "text") -> ClassModel:
 
     seen = cut_lineage(
         texts.mapInArrow(_count_contexts(unit_words, context_class), "word binary, context int, n long")
-        # Both groupings use this partitioning. A task sends a word once per context at most.
-        .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("contexts"))
+        # A task sends a word once per context at most.
+        .repartition("word").sortWithinPartitions("word")
+        .mapInArrow(_gather_contexts, "word binary, n long, contexts array<struct<context: int, n: long>>")
         # The same number as in ``ending_unit``.
         .select((F.crc32(F.substring("word", -3, 3)) % ENDINGS).alias("ending"), "n", "contexts", "word"))
     of_endings = contexts_of_units[:, OWN_UNITS:].T
