@@ -99,6 +99,16 @@ def test_exports_of_an_existing_run(spark, folder):
     assert file_names(spark, notices) == published
 
 
+def test_downloads_are_compressed_and_hold_every_row(spark, folder):
+    t = ContactTables(spark, folder)
+    dedup_jobs.MASTER_RUN.published(t)
+    for _, path, rows, header in saved_runs.write_downloads(spark, dedup_jobs.MASTER_RUN.folder(t)):
+        parts = [name for name in os.listdir(path) if name.startswith("part-")]
+        assert parts and all(name.endswith(".csv.gz") for name in parts)
+        read = spark.read.csv(path, header=True)
+        assert read.count() == rows > 0 and read.columns == header
+
+
 def test_empty_list(spark, tmp_path):
     spark.createDataFrame([], CONTACTS).write.parquet(str(tmp_path / "crm_master.parquet"))
     for name, schema in (("area_code_list", "code string"), ("free_mail_domains", "domain string")):
