@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from recordweave.plans import dedup_jobs, export_jobs, report_jobs, saved_runs
+from recordweave.plans import dedup_jobs, export_jobs, report_jobs, request_jobs, saved_runs
 from recordweave.plans.inputs import ContactTables
 from recordweave.session import output_root
 from recordweave.sources.files import file_names, fingerprint, put_file
@@ -109,6 +109,18 @@ def test_downloads_are_compressed_and_hold_every_row(spark, folder):
         assert read.count() == rows > 0 and read.columns == header
 
 
+def test_summary_of_requests_saves_raw_rows_once(spark, folder):
+    asked = [(1, "internal", "email,phone", "keep_oldest", None), (2, "internal", "email", "keep_newest", None),
+             (3, None, "phone", "custom", "0,0,4,99,x"), (4, "internal", "", "keep_oldest", None)]
+    spark.createDataFrame(asked, "request_id long, mode string, match_fields string, selection_mode string, exclude_rows string").write.parquet(
+        os.path.join(folder, "dedup_requests.parquet"))
+    found = {r.request_id: (r.clusters, r.kept_rows, r.removed_rows) for r in request_jobs.run_requested_dedups_summary(spark, folder).collect()}
+    assert {i: found[i] for i in (1, 2, 3)} == {1: (2, 3, 2), 2: (1, 4, 1), 3: (1, 3, 2)}
+    job = ContactTables(spark, folder).job_folder("run_requested_dedups")
+    run, = os.listdir(job)
+    assert sorted(os.listdir(os.path.join(job, run))) == ["marks", "rows"]
+
+
 def test_empty_list(spark, tmp_path):
     spark.createDataFrame([], CONTACTS).write.parquet(str(tmp_path / "crm_master.parquet"))
     for name, schema in (("area_code_list", "code string"), ("free_mail_domains", "domain string")):
