@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordweave.operators import components
 from recordweave.operators.components import connected_components
 from recordweave.operators.indexing import dense_index_with_total
 from recordweave.operators.linkage import match_tokens, star_edges, token_groups
@@ -168,3 +170,16 @@ def test_domain_tokens_from_malformed_emails_can_be_dropped(spark):
     assert loose == [(0, "domain", "n/a"), (1, "domain", "n/a"), (2, "domain", "acme.example"),
                      (3, "domain", "acme.example")]
     assert strict == [(2, "domain", "acme.example"), (3, "domain", "acme.example")]
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "large_star", lambda edges, f=components.large_star: rounds.append(1) or f(edges))
+    chain = spark.range(1, 2000).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst"))
+    found = components.connected_components(chain).collect()
+    assert sorted(found) == [(i, 0) for i in range(2000)] and len(rounds) <= 2
+
+
+def test_stars_of_held_edges_keep_components():
+    hi, lo = components._stars(np.array([9, 9, 7, 5, 3]), np.array([7, 4, 6, 3, 2]))
+    assert dict(zip(hi.tolist(), lo.tolist())) == {9: 4, 7: 4, 6: 4, 5: 2, 3: 2}

@@ -54,6 +54,10 @@ def test_requests_keep_and_remove_whole_scope(spark, data_dir):
                 lists.append({x[0] for x in read.select(key).collect()} if rows else set())
                 assert len(lists[-1]) == rows
             assert not lists[0] & lists[1] and len(lists[0] | lists[1]) == kept + removed
+        else:
+            for name, rows in (("clean", kept), ("duplicates", removed)):
+                read = spark.read.options(header=True, multiLine=True, escape='"').csv(os.path.join(r.exports, name))
+                assert read.count() == rows
     default = [r for r in out if r.mode == "internal" and r.run_fields == ["email", "phone"]
                and r.selection == "keep_oldest"]
     if default:
