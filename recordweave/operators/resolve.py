@@ -2,8 +2,8 @@
 
 A result has one row per input row with ``original_row_index`` (unique), ``source_file``,
 ``cluster_id`` (null when unclustered) and ``is_duplicate``. Rules pick the rows to keep or the rows
-removed; the "newest" rule finds each cluster's largest index with an aggregate and joins back on the
-unique row index, so a huge cluster never lands in one task.
+removed; the "newest" rule finds each cluster's largest index with an aggregate and hands these rows out as bitmaps, so a huge
+cluster never lands in one task. No rule shuffles the result's rows or changes their order.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ def newest_rows(df: DataFrame) -> DataFrame:
     return df.filter("cluster_id is not null").groupBy("cluster_id").agg(F.max(INDEX).alias(INDEX)).select(INDEX)
 
 
+def _with_newest(df: DataFrame) -> DataFrame:
+    return with_picked(df, bitmaps(newest_rows(df)), "_newest")
+
+
 def _picked(df: DataFrame, exclude_text: str) -> DataFrame:
     return with_picked(df, bitmaps(rows_in_text(df.sparkSession, exclude_text)), "_picked")
 
@@ -41,9 +45,7 @@ def kept_rows(df: DataFrame, selection: str, exclude_text: str | None = None) ->
     if selection == "custom" and exclude_text:
         return _picked(df, exclude_text).filter("not _picked").drop("_picked")
     if selection == "keep_newest":
-        # Rows outside clusters stay where they are: only clustered ones are compared with the newest.
-        newest = df.filter("cluster_id is not null").join(newest_rows(df), INDEX, "left_semi").select(*df.columns)
-        return df.filter("cluster_id is null").unionByName(newest)
+        return _with_newest(df).filter("cluster_id is null or _newest").drop("_newest")
     return df.filter(~F.col("is_duplicate"))
 
 
@@ -54,7 +56,7 @@ def removed_rows(df: DataFrame, selection: str, exclude_text: str | None = None)
     if selection == "custom" and exclude_text:
         return _picked(df, exclude_text).filter("_picked").drop("_picked")
     if selection == "keep_newest":
-        return df.filter("cluster_id is not null").join(newest_rows(df), INDEX, "left_anti").select(*df.columns)
+        return _with_newest(df).filter("cluster_id is not null and not _newest").drop("_newest")
     return df.filter(F.col("is_duplicate"))
 
 

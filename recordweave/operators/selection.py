@@ -51,7 +51,11 @@ def bitmaps(listed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def with_picked(rows: DataFrame, picked: DataFrame, out: str, keys: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with a boolean column ``out``: whether the row's bit is set in its bitmap of ``picked``."""
+    """``rows`` with a boolean column ``out``: whether the row's bit is set in its bitmap of ``picked``.
+
+    A single list (no ``keys``) goes to every task, an eighth of a byte per row of the table, so that ``rows`` stay where they are.
+    """
+    picked = picked if keys else F.broadcast(picked)
     place = F.col(INDEX) + 1
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring(F.col(_BITS), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")

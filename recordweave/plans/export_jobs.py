@@ -16,12 +16,12 @@ from recordweave.plans.dedup_jobs import CROSS_RUN, MASTER_RUN
 from recordweave.plans.inputs import ContactTables
 from recordweave.plans.saved_runs import published_page
 from recordweave.session import join_path
-from recordweave.sources.snapshot import write_csv
+from recordweave.sources.snapshot import in_row_order, write_csv
 
 INDEX = "original_row_index"
 
 
-def _export(t: ContactTables, job: str, rows: DataFrame, order_by: list[str]) -> DataFrame:
+def _export(t: ContactTables, job: str, rows: DataFrame, order_by: list[str] = ()) -> DataFrame:
     write_csv(rows, join_path(t.run_folder(job), "csv"), order_by)
     return rows
 
@@ -30,15 +30,15 @@ def _master_export(spark: SparkSession, folder: str, job: str, kind: str, select
                    exclude_text: str | None = None) -> DataFrame:
     t = ContactTables(spark, folder)
     export = resolve.clean_export if kind == "clean" else resolve.duplicates_export
-    return _export(t, job, export(MASTER_RUN.result(t), "internal", selection, exclude_text), ["row_no"])
+    # The saved rows are in order, and the rules leave them so.
+    return _export(t, job, export(in_row_order(spark, MASTER_RUN.published(t)["rows"]), "internal", selection, exclude_text))
 
 
 def _cross_export(spark: SparkSession, folder: str, job: str, kind: str, selection: str) -> DataFrame:
     t = ContactTables(spark, folder)
     about = CROSS_RUN.published(t)
     export = resolve.clean_export if kind == "clean" else resolve.duplicates_export
-    rows = export(spark.read.parquet(about["rows"]), "cross", selection, None, about["file2_cols"])
-    return _export(t, job, rows, ["ingest_seq"])
+    return _export(t, job, export(in_row_order(spark, about["rows"]), "cross", selection, None, about["file2_cols"]))
 
 
 # Reviewer-ticked row indexes used by the custom exports when none are given: plain and padded

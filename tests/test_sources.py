@@ -1,10 +1,14 @@
 """Reading contact lists from CSV files with their own headers (rows made up for the test)."""
 
+import gzip
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from recordweave.operators import resolve
 from recordweave.plans.dedup import ContactSource, deduplicate
-from recordweave.sources.snapshot import write_csv
+from recordweave.sources.snapshot import in_row_order, write_csv
 from recordweave.sources.tables import read_contacts_csv, row_estimate, with_file_order
 
 
@@ -64,3 +68,16 @@ def test_file_order_keeps_every_row_when_splits_change(spark):
         assert keyed.join(spark.createDataFrame(first, keyed.select("file_order", "email").schema), ["file_order", "email"]).count() == 3000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lists_of_a_saved_result_keep_row_order_without_a_sort(spark, tmp_path):
+    saved, lists = str(tmp_path / "rows"), tmp_path / "csv"
+    # Later rows are longer, and Spark reads large files first.
+    index = F.col("original_row_index")
+    rows = spark.range(3000).select(
+        F.col("id").alias("original_row_index"), F.when(F.col("id") % 10 == 0, F.floor(F.col("id") / 100).cast("string")).alias("cluster_id"),
+        F.when(F.col("id") > 1000, F.sha2(F.col("id").cast("string"), 512)).alias("notes"))
+    rows.repartitionByRange(4, index).sortWithinPartitions(index).write.parquet(saved)
+    write_csv(resolve.kept_rows(in_row_order(spark, saved), "keep_newest").select(index), str(lists))
+    written = [int(line) for part in sorted(lists.glob("part-*")) for line in gzip.open(part, "rt").read().split()[1:]]
+    assert written == [i for i in range(3000) if i % 10 or i % 100 == 90]
