@@ -125,3 +125,8 @@ def test_optional_website_and_company_forms(spark):
     assert one(spark, lambda c: C.clean_website(c, strip_query=True), "HTTP://WWW.X.COM:80/#top") == "x.com:80"
     assert one(spark, lambda c: C.clean_company(c, collapse_spaces=True), "Acme Inc Holdings") == "acme holdings"
     assert one(spark, lambda c: C.clean_company(c, collapse_spaces=True), "Smith & Co.") == "smith"
+
+
+def test_the_plain_list_of_spaces_is_the_pattern(spark):
+    chars = spark.createDataFrame([(chr(i),) for i in range(1, 0x3100)], "c string")
+    assert {r.c for r in chars.filter(F.col("c").rlike(f"[{C.WHITE_SPACE}]")).collect()} == set(C.SPACES)
