@@ -1,16 +1,17 @@
 """Quality rules: documents whose text is unlike, or too much like, the rest of their language.
 
-A modified Kneser-Ney model over runs of four symbols is counted by Spark from every text. An ASCII character is one
-symbol (a letter each, one for capitals, one for digits, several for punctuation); any other character is two, which tell
-it apart from its neighbours in the alphabet and from most other characters. So a run spans four Latin letters or two
-Cyrillic or Chinese ones, and the model has at most ``SYMBOLS ** ORDER`` entries (16.7 million) whatever the corpus; it is
-stored as sorted arrays of symbol runs and broadcast. A document's score is its mean log10 perplexity per symbol, and each
+A modified Kneser-Ney model over runs of four characters is counted by Spark. Every character is a symbol of its own, in any
+script, capitals and digits too: symbols are UTF-16 units, so only characters beyond the first 65,536 code points, such as
+emoji, are two. The model learns from texts that pass the fixed rules and hold few special characters, so that junk doesn't
+vouch for itself; every text is scored. Runs seen fewer than ``MIN_SEEN`` times are scored by their shorter ends. A corpus with more
+than ``MAX_RUNS`` different runs leaves its rarest out, so the model has a bounded size; it is stored as sorted arrays and broadcast.
+A document's score is its mean log10 perplexity per symbol, and each
 language has its own band of usual scores: shouting, text between symbols, shuffled letters and word lists fall outside.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,11 @@ from recordweave.llm.columns import free_name, utf8
 from recordweave.session import cut_lineage
 
 ORDER = 4
-SYMBOLS = 64
-# ASCII characters that count as one symbol; a-z are a symbol each, before these, and the start of a text is symbol 0.
-GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\x0b\x0c\r", b"\n", b".", b",", b"!?;:", b"'\"()-", b"|",
-          b"#$%&*+/<=>@[\\]^_`{}~")
-# All other characters are two symbols of those left.
-FIRST_PART = 1 + 26 + len(GROUPS)
-PARTS = SYMBOLS - FIRST_PART
+SYMBOLS = 1 << 16
 SLICE = 1 << 20
+MIN_SEEN = 4
+# Different runs in the model, which every Python worker holds.
+MAX_RUNS = 2_000_000
 
 # A document may lie this many spreads from its language's median, the spread being half the distance between the
 # quartiles. A mean over few symbols varies more, so a text of MIN_WORDS words may lie further by SHORT_SPREADS, and
@@ -41,37 +39,26 @@ LEAST_SPREAD = 0.004
 # The band of a language with fewer documents lies between its own and that of all documents, in proportion.
 OWN_BAND_DOCUMENTS = 30
 
+# Texts with more special characters than this percentage of their words are no examples for the model.
+MAX_SYMBOL_PERCENT = 10
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOL_CHARACTERS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _symbol_table() -> np.ndarray:
-    table = np.zeros(128, np.int32)
-    for symbol, group in enumerate([*(bytes([c]) for c in b"abcdefghijklmnopqrstuvwxyz"), *GROUPS], 1):
-        table[list(group)] = symbol
-    return table
-
-
-SYMBOL_OF = _symbol_table()
-
-
 def symbols_of(characters: str) -> np.ndarray:
-    if characters.isascii():
-        return SYMBOL_OF[np.frombuffer(characters.encode(), np.uint8)]
-    codes = np.frombuffer(characters.encode("utf-32-le"), np.uint32).astype(np.int64)
-    others = codes >= len(SYMBOL_OF)
-    symbols = np.repeat(SYMBOL_OF[np.where(others, 0, codes)], 1 + others)
-    second = (np.cumsum(1 + others) - 1)[others]
-    symbols[second - 1] = FIRST_PART + codes[others] // PARTS % PARTS
-    symbols[second] = FIRST_PART + codes[others] % PARTS
-    return symbols
+    """The UTF-16 units of a text: one for each character, two for those that need it."""
+    return np.frombuffer(characters.encode("utf-16-le"), "<u2").astype(np.int64)
 
 
 def runs(text: bytes) -> Iterator[np.ndarray]:
-    """For every symbol, the run of ORDER symbols that ends there, as one number; in slices of bounded size."""
-    characters, before = text.decode("utf-8", "replace"), np.zeros(ORDER - 1, np.int32)
+    """For every symbol, the run of ORDER symbols that ends there, as one number; in slices of bounded size.
+
+    The numbers use all 64 bits, so some are negative. The start of a text counts as symbols 0.
+    """
+    characters, before = text.decode("utf-8", "replace"), np.zeros(ORDER - 1, np.int64)
     for at in range(0, len(characters), SLICE):
         symbols = np.concatenate([before, symbols_of(characters[at:at + SLICE])])
         before = symbols[1 - ORDER:]
@@ -81,15 +68,44 @@ def runs(text: bytes) -> Iterator[np.ndarray]:
         yield run
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS ** ORDER, np.int64)
+def is_example(text: bytes) -> bool:
+    """Whether the model learns from this text."""
+    words = text.split()
+    return (len(words) >= MIN_WORDS and 100 * special_characters(text) <= MAX_SYMBOL_PERCENT * len(words)
+            and 100 * repeated_words(words) <= MAX_REPEATED_PERCENT * len(words))
+
+
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _count_runs(batches, is_example)
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch], chosen: Callable[[bytes], bool] = lambda _: True) -> Iterator[pa.RecordBatch]:
+    """Counts of the runs in a task's chosen texts; a run may come several times, each with a part of its count."""
+    found, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held, n = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        new, times = np.unique(np.concatenate(held), return_counts=True)
+        every, place = np.unique(np.concatenate([found, new]), return_inverse=True)
+        total = np.zeros(len(every), np.int64)
+        total[place[:len(found)]] = counts
+        total[place[len(found):]] += times
+        return every, total
+
     for batch in batches:
-        for text in utf8(batch.column(0)):
+        for text in filter(chosen, utf8(batch.column(0))):
             for run in runs(text):
-                found, n = np.unique(run, return_counts=True)
-                counts[found] += n
-    found = counts.nonzero()[0]
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["run", "n"])
+                held.append(run)
+                n += len(run)
+                if n >= SLICE:
+                    found, counts = merged()
+                    held, n = [], 0
+                    if len(found) > MAX_RUNS:
+                        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["run", "n"])
+                        found, counts = found[:0], counts[:0]
+    if held:
+        found, counts = merged()
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["run", "n"])
 
 
 class KneserNey:
@@ -98,7 +114,7 @@ class KneserNey:
 
     def __init__(self, run: np.ndarray, count: np.ndarray) -> None:
         order = np.argsort(run)
-        levels = [(run[order].astype(np.int32), count[order].astype(float))]
+        levels = [(run[order], count[order].astype(float))]
         for n in range(ORDER - 1, 0, -1):
             # Lower orders count in how many contexts a run occurs, not how often.
             shorter, contexts = np.unique(levels[0][0] % SYMBOLS ** n, return_counts=True)
@@ -106,13 +122,21 @@ class KneserNey:
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for runs_, counts in levels:
             tiers = np.minimum(counts, 3).astype(int)
-            discount = self._discounts(counts)
+            own = counts - self._discounts(counts)[tiers]
             context, place = np.unique(runs_ // SYMBOLS, return_inverse=True)
             total = np.bincount(place, counts)
-            left = np.bincount(place, discount[tiers]) / total
+            if len(self.levels) == ORDER - 1:
+                # Rare runs leave all of their weight to shorter ones, and contexts with no other runs are left out.
+                often = counts >= MIN_SEEN
+                own[~often] = 0
+            else:
+                often = np.ones(len(runs_), bool)
+            left = 1 - np.bincount(place, own) / total
+            in_use = np.bincount(place, often) > 0
+            runs_, own, place = runs_[often], own[often], place[often]
             lower = 10 ** self.log_probability(runs_ % SYMBOLS ** len(self.levels)) if self.levels else 1 / SYMBOLS
-            probability = (counts - discount[tiers]) / total[place] + left[place] * lower
-            self.levels.append((runs_, np.log10(probability), context, np.log10(left)))
+            probability = own / total[place] + left[place] * lower
+            self.levels.append((runs_, np.log10(probability), context[in_use], np.log10(left[in_use])))
 
     @staticmethod
     def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -130,6 +154,8 @@ class KneserNey:
         if n == 0:
             return np.full(len(run), -np.log10(SYMBOLS))
         known, log_p, context, left = self.levels[n - 1]
+        if not len(known):
+            return self._from_order(run, n - 1)
         run = run % SYMBOLS ** n if n < ORDER else run
         at = np.minimum(np.searchsorted(known, run), len(known) - 1)
         result, unseen = log_p[at], (known[at] != run).nonzero()[0]
@@ -141,11 +167,28 @@ class KneserNey:
         return result
 
 
+def frequent_runs(counts: DataFrame, most: int) -> DataFrame:
+    """All of ``counts(run, n)`` if there are at most ``most``, else those seen at least as often as the least power of two that
+    leaves no more than that."""
+    # One row per power of two.
+    tiers = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("tier")).agg(F.count(F.lit(1)).alias("runs")).collect()
+    above, least = 0, 1
+    for tier, n in sorted(tiers, reverse=True):
+        above += n
+        if above > most:
+            least = 2 << tier
+            break
+    return counts.filter(F.col("n") >= least)
+
+
 def fit(docs: DataFrame, text_col: str = "text") -> KneserNey | None:
-    """Count and estimate the model from every text; None when no text has a character."""
-    counts = (docs.select(F.col(text_col)).mapInArrow(_count_runs, "run int, n long")
-              .groupBy("run").agg(F.sum("n").alias("n")).toArrow())
-    return KneserNey(counts.column("run").to_numpy(), counts.column("n").to_numpy()) if counts.num_rows else None
+    """Count and estimate the model from the texts that are examples, or from all if none is; None when no text has a character."""
+    for count in (_count_examples, _count_runs):
+        counts = cut_lineage(docs.select(F.col(text_col)).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")))
+        kept = frequent_runs(counts, MAX_RUNS).toArrow()
+        if kept.num_rows:
+            return KneserNey(kept.column("run").to_numpy(), kept.column("n").to_numpy())
+    return None
 
 
 def perplexity_udf(shared: Broadcast):
@@ -162,6 +205,10 @@ def perplexity_udf(shared: Broadcast):
     return F.arrow_udf(score, "double")
 
 
+def special_characters(text: bytes) -> int:
+    return len(text) - len(text.translate(None, SYMBOL_CHARACTERS))
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside three-word windows that occur at least twice in the text."""
     if len(words) < 4:
@@ -190,7 +237,7 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     for text in utf8(texts):
         words = text.split()
         rows.append((len(words), len(b"".join(words).decode("utf-8", "replace")),
-                     len(text) - len(text.translate(None, SYMBOL_CHARACTERS)), repeated_lines(text), repeated_words(words)))
+                     special_characters(text), repeated_lines(text), repeated_words(words)))
     return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(len(COUNTS))], COUNTS)
 
 

@@ -187,11 +187,52 @@ def test_shuffled_letters_are_rejected_in_other_scripts(spark, words, together):
 
 
 def test_characters_beyond_ascii_are_two_symbols():
-    one, other = (perplexity_filter.symbols_of(c) for c in ("я", "ю"))
+    """Only those beyond the first 65,536 code points are; all others, capitals and digits too, are one of their own."""
+    characters = "abAB01 \n.,;#яюЯ时间é"
+    symbols = perplexity_filter.symbols_of(characters)
+    assert len(symbols) == len(set(symbols)) == len(characters)
+    one, other = (perplexity_filter.symbols_of(c) for c in ("\U0001f600", "\U0001f601"))
     assert len(one) == len(other) == 2 and list(one) != list(other)
     mixed = perplexity_filter.symbols_of("aя\U0001f600b")
-    assert len(mixed) == 6 and list(mixed[1:3]) == list(one) and (mixed[1:5] >= perplexity_filter.FIRST_PART).all()
-    assert list(perplexity_filter.symbols_of("ab")) == [mixed[0], mixed[5]] and mixed.max() < perplexity_filter.SYMBOLS
+    assert len(mixed) == 5 and list(mixed[2:4]) == list(one) and mixed[1] == perplexity_filter.symbols_of("я")[0]
+    assert list(perplexity_filter.symbols_of("ab")) == [mixed[0], mixed[4]] and mixed.max() < perplexity_filter.SYMBOLS
+
+
+def test_run_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(perplexity_filter, "SLICE", 50)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abя时\U0001f600", k=rng.randrange(120))) for _ in range(60)]
+    expected = Counter()
+    for text in texts:
+        units = [0, 0, 0, *(int.from_bytes(text.encode("utf-16-le")[i:i + 2], "little") for i in range(0, len(text.encode("utf-16-le")), 2))]
+        expected.update(tuple(units[i:i + 4]) for i in range(len(units) - 3))
+    for most in (2_000_000, 40):
+        monkeypatch.setattr(perplexity_filter, "MAX_RUNS", most)
+        got = Counter()
+        batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+        for part in perplexity_filter._count_runs(iter([batch])):
+            for row in part.to_pylist():
+                got[tuple(row["run"] >> shift & 0xFFFF for shift in (48, 32, 16, 0))] += row["n"]
+        assert got == expected
+
+
+def test_texts_full_of_special_characters_are_no_examples(spark):
+    # Texts and junk are made up for the test.
+    rng = random.Random(9)
+    good = [sentence(rng, 150, 4000) for _ in range(80)]
+    junk = ["### ".join(text.split()) for text in good[:20]]
+    docs = spark.createDataFrame([(i, "x", text) for i, text in enumerate(good + junk)], "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in perplexity_filter.judge_quality(docs).filter("quality.kept").collect()}
+    assert kept == set(range(80))
+    # Where all texts are like that, they are the usual ones.
+    judged = perplexity_filter.judge_quality(docs.filter("doc_id >= 80"))
+    assert judged.filter("quality.kept").count() == 20
+
+
+def test_rarest_runs_leave_a_model_that_is_too_large(spark):
+    counts = spark.createDataFrame([(i, n) for i, n in enumerate([1, 1, 1, 2, 3, 4, 9])], "run long, n long")
+    for most, kept in ((7, 7), (6, 4), (4, 4), (3, 2), (1, 1)):
+        assert perplexity_filter.frequent_runs(counts, most).count() == kept
 
 
 def test_rare_languages_are_judged_too(spark):
