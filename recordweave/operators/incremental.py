@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordweave.operators.components import connected_components
-from recordweave.operators.linkage import INDEX, star_edges
+from recordweave.operators.linkage import INDEX, token_links
 from recordweave.operators.skew import join_per_key
 from recordweave.session import cut_lineage
 
@@ -30,7 +30,7 @@ def update_components(previous: DataFrame, old_tokens: DataFrame, new_tokens: Da
     # All previous rows with a token are in one component, so the first of them stands for it.
     held = cut_lineage(old_tokens.join(arrived, token, "left_semi").groupBy(*token).agg(F.min(INDEX).alias(INDEX)))
     entries = previous.join(held, INDEX, "right").select(*token, F.coalesce("label", INDEX).alias("dst"))
-    links = star_edges(new_tokens).select("src", "dst").unionByName(entries.join(arrived, token).select("src", "dst"))
+    links = token_links(new_tokens).select("src", "dst").unionByName(entries.join(arrived, token).select("src", "dst"))
     solved = cut_lineage(connected_components(links))
 
     moves = solved.select(F.col(INDEX).alias("label"), F.col("label").alias("merged"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordweave.functions.cleanse import clean_email, is_valid_email
 from recordweave.operators.components import connected_components
-from recordweave.operators.linkage import INDEX, match_tokens, star_edges
+from recordweave.operators.linkage import INDEX, match_tokens, token_links
 from recordweave.operators.skew import join_per_key
 from recordweave.plans.dedup import number_rows
 from recordweave.plans.dedup_jobs import BOTH_RUN, MASTER_RUN
@@ -67,7 +67,7 @@ def company_directory(spark: SparkSession, folder: str) -> DataFrame:
     rows = master.withColumn("lead", F.lit(0)).unionByName(leads.withColumn("lead", F.lit(1)))
     # A doubled scheme leaves 'https:' as the website, which names no company.
     tokens = cut_lineage(match_tokens(rows, ["company", "website"]).filter("field = 'company' or contains(token, '.')"))
-    labels = connected_components(star_edges(tokens))
+    labels = connected_components(token_links(tokens))
     members = cut_lineage(tokens.select(INDEX).distinct().join(labels, INDEX, "left")
                           .select(INDEX, F.coalesce("label", INDEX).alias("company_index")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordweave.operators.components import connected_components
-from recordweave.operators.linkage import INDEX, match_tokens, star_edges
+from recordweave.operators.linkage import INDEX, match_tokens, star_edges, token_links
 from recordweave.operators.resolve import row_state, value_status
 from recordweave.plans.dedup import narrow_result, number_rows
 from recordweave.plans.dedup_jobs import ALL_FIELDS, CROSS_RUN, DEFAULT_FIELDS, MASTER_RUN, cross_keys
@@ -34,7 +34,8 @@ def review_grid_cross(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_totals(tokens: DataFrame, fields: list[str]) -> DataFrame:
     """One row ``(clusters, duplicates, largest)`` for the clusters that ``fields`` give."""
-    labels = connected_components(star_edges(tokens.filter(F.col("field").isin(fields))), already_stars=len(fields) == 1)
+    link, chosen = star_edges if len(fields) == 1 else token_links, tokens.filter(F.col("field").isin(fields))
+    labels = connected_components(link(chosen), already_stars=len(fields) == 1)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
     return sizes.agg(F.count(F.lit(1)).alias("clusters"), F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("duplicates"),
                      F.coalesce(F.max("rows"), F.lit(0)).alias("largest"))

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recordweave.operators import components
+from recordweave.operators import components, linkage
 from recordweave.operators.components import connected_components
 from recordweave.operators.indexing import dense_index_with_total
 from recordweave.operators.linkage import match_tokens, star_edges, token_groups
@@ -183,3 +184,19 @@ def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
 def test_stars_of_held_edges_keep_components():
     hi, lo = components._stars(np.array([9, 9, 7, 5, 3]), np.array([7, 4, 6, 3, 2]))
     assert dict(zip(hi.tolist(), lo.tolist())) == {9: 4, 7: 4, 6: 4, 5: 2, 3: 2}
+
+
+def test_token_links_move_a_shared_token_once_per_task(spark, monkeypatch):
+    """However many rows of a task share a token, one of them carries it to the other tasks; the components stay the same."""
+    rng = random.Random(12)
+    rows = [(i, f, "hot" if rng.random() < 0.3 else f"t{rng.randrange(400)}") for i in range(1500) for f in ("email", "phone") if rng.random() < 0.4]
+    rng.shuffle(rows)
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["original_row_index", "field", "token"])
+    (linked,) = linkage._link_held(iter([batch]))
+    carried = [(r["field"], r["token"]) for r in linked.to_pylist() if r["token"] is not None]
+    assert sorted(carried) == sorted({(f, t) for _, f, t in rows})
+
+    tokens = spark.createDataFrame(rows, "original_row_index long, field string, token string").repartition(5)
+    expected = sorted(map(tuple, connected_components(star_edges(tokens)).collect()))
+    assert sorted(map(tuple, connected_components(linkage.token_links(tokens)).collect())) == expected
+    assert linkage.token_links(tokens.filter("token = 'none'")).count() == 0
