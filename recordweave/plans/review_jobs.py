@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordweave.operators.components import connected_components
-from recordweave.operators.linkage import INDEX, match_tokens, star_edges, token_links
+from recordweave.operators.linkage import INDEX, match_tokens, token_groups, token_links
 from recordweave.operators.resolve import row_state, value_status
 from recordweave.plans.dedup import narrow_result, number_rows
 from recordweave.plans.dedup_jobs import ALL_FIELDS, CROSS_RUN, DEFAULT_FIELDS, MASTER_RUN, cross_keys
@@ -32,36 +32,35 @@ def review_grid_cross(spark: SparkSession, folder: str) -> DataFrame:
         "website", "website_url", "clean_website", "company", "organization", "clean_company")
 
 
-def cluster_totals(tokens: DataFrame, fields: list[str]) -> DataFrame:
-    """One row ``(clusters, duplicates, largest)`` for the clusters that ``fields`` give."""
-    link, chosen = star_edges if len(fields) == 1 else token_links, tokens.filter(F.col("field").isin(fields))
-    labels = connected_components(link(chosen), already_stars=len(fields) == 1)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    return sizes.agg(F.count(F.lit(1)).alias("clusters"), F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("duplicates"),
-                     F.coalesce(F.max("rows"), F.lit(0)).alias("largest"))
-
-
 def match_field_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """What each match field finds alone, and what it adds to a run on e-mail and phone."""
+    """What each match field finds alone, and what it adds to a run on e-mail and phone.
+
+    A field's clusters alone are its token groups, as a row has one token of a field. The default run is solved once, and
+    runs with one more field start from its clusters.
+    """
     t = ContactTables(spark, folder)
     numbered, _, _ = number_rows([t.master_source()], t.area_codes)
     tokens = cut_lineage(match_tokens(numbered[0], ALL_FIELDS, t.free_domains))
-    default = cluster_totals(tokens, DEFAULT_FIELDS)
-    runs = None
+    alone = token_groups(tokens).groupBy("field").agg(
+        F.count(F.lit(1)).alias("alone_clusters"), F.sum(F.col("rows") - 1).alias("alone_duplicates"))
+    default = cut_lineage(connected_components(token_links(tokens.filter(F.col("field").isin(DEFAULT_FIELDS)))))
+    known = default.select(F.col(INDEX).alias("src"), F.col("label").alias("dst")).filter("src != dst")
+
+    def totals(labels: DataFrame, fields: list[str]) -> DataFrame:
+        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+        return sizes.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("together"), F.coalesce(F.max("rows"), F.lit(0)).alias(
+            "largest_cluster")).select(F.explode(F.array(*map(F.lit, fields))).alias("field"), "*")
+
+    together = totals(default, DEFAULT_FIELDS)
     for name in ALL_FIELDS:
-        together = default if name in DEFAULT_FIELDS else cluster_totals(tokens, [*DEFAULT_FIELDS, name])
-        for alone, totals in ((True, cluster_totals(tokens, [name])), (False, together)):
-            run = totals.select(F.lit(name).alias("field"), F.lit(alone).alias("alone"), "*")
-            runs = run if runs is None else runs.unionByName(run)
-    by_field = runs.groupBy("field").agg(
-        F.max(F.when(F.col("alone"), F.col("clusters"))).alias("alone_clusters"),
-        F.max(F.when(F.col("alone"), F.col("duplicates"))).alias("alone_duplicates"),
-        F.max(F.when(~F.col("alone"), F.col("duplicates"))).alias("together"),
-        F.max(F.when(~F.col("alone"), F.col("largest"))).alias("largest_cluster"))
+        if name not in DEFAULT_FIELDS:
+            links = token_links(tokens.filter(F.col("field") == name)).unionByName(known)
+            together = together.unionByName(totals(connected_components(links), [name]))
     # One row per match field.
     by_default = F.max(F.when(F.col("field") == DEFAULT_FIELDS[0], F.col("together"))).over(Window.partitionBy())
-    return by_field.select("field", "alone_clusters", "alone_duplicates",
-                           (F.col("together") - by_default).alias("added_duplicates"), "largest_cluster")
+    return together.join(alone, "field", "left").select(
+        "field", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("alone_clusters", "alone_duplicates")],
+        (F.col("together") - by_default).alias("added_duplicates"), "largest_cluster")
 
 
 def merge_clusters(rows: DataFrame) -> DataFrame:

@@ -85,3 +85,22 @@ def test_earlier_results_stay_readable(spark, folder):
     first = dedup_jobs.dedup_master_internal(spark, folder)
     dedup_jobs.dedup_master_internal(spark, folder)
     assert first.count() == spark.read.parquet(os.path.join(folder, "crm_master.parquet")).count()
+
+
+def test_field_impact_solves_the_default_run_once(spark, tmp_path, monkeypatch):
+    # Contacts are made up for the test.
+    tables = {
+        "crm_master": ([(0, "Ann", "Lee", "4155550101", "a@x.com", None, "Acme"), (1, "Ann", "Lee", "(415) 555-0101", "b@y.org", None, None),
+                        (2, "Bob", "Ray", None, "b@y.org", None, "Acme"), (3, "Cid", "Fox", None, "c@z.net", None, "Acme Inc"),
+                        (4, "Dee", "Fox", None, "d@free.com", None, None)],
+                       "row_no long, first_name string, last_name string, phone string, email string, website string, company string"),
+        "area_code_list": ([("415", "west")], "code string, zone string"),
+        "free_mail_domains": ([("free.com", "free")], "domain string, provider string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    solved, solve = [], review_jobs.connected_components
+    monkeypatch.setattr(review_jobs, "connected_components", lambda *a, **k: solved.append(a) or solve(*a, **k))
+    found = {r[0]: tuple(r)[1:] for r in review_jobs.match_field_impact(spark, str(tmp_path)).collect()}
+    assert found == {"email": (1, 1, 0, 3), "phone": (1, 1, 0, 3), "website": (0, 0, 0, 3), "company": (1, 2, 1, 4),
+                     "name": (1, 1, 0, 3), "domain": (1, 1, 0, 3)}
+    assert len(solved) == 5
