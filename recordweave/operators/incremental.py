@@ -31,7 +31,7 @@ def update_components(previous: DataFrame, old_tokens: DataFrame, new_tokens: Da
     held = cut_lineage(old_tokens.join(arrived, token, "left_semi").groupBy(*token).agg(F.min(INDEX).alias(INDEX)))
     entries = previous.join(held, INDEX, "right").select(*token, F.coalesce("label", INDEX).alias("dst"))
     links = token_links(new_tokens).select("src", "dst").unionByName(entries.join(arrived, token).select("src", "dst"))
-    solved = cut_lineage(connected_components(links))
+    solved = connected_components(links)
 
     moves = solved.select(F.col(INDEX).alias("label"), F.col("label").alias("merged"))
     members = previous.join(moves, "label", "left_semi")

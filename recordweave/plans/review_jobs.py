@@ -43,7 +43,7 @@ def match_field_impact(spark: SparkSession, folder: str) -> DataFrame:
     tokens = cut_lineage(match_tokens(numbered[0], ALL_FIELDS, t.free_domains))
     alone = token_groups(tokens).groupBy("field").agg(
         F.count(F.lit(1)).alias("alone_clusters"), F.sum(F.col("rows") - 1).alias("alone_duplicates"))
-    default = cut_lineage(connected_components(token_links(tokens.filter(F.col("field").isin(DEFAULT_FIELDS)))))
+    default = connected_components(token_links(tokens.filter(F.col("field").isin(DEFAULT_FIELDS))))
     known = default.select(F.col(INDEX).alias("src"), F.col("label").alias("dst")).filter("src != dst")
 
     def totals(labels: DataFrame, fields: list[str]) -> DataFrame:

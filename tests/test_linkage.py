@@ -200,3 +200,15 @@ def test_token_links_move_a_shared_token_once_per_task(spark, monkeypatch):
     expected = sorted(map(tuple, connected_components(star_edges(tokens)).collect()))
     assert sorted(map(tuple, connected_components(linkage.token_links(tokens)).collect())) == expected
     assert linkage.token_links(tokens.filter("token = 'none'")).count() == 0
+
+
+def test_only_links_between_pieces_go_through_rounds(spark, monkeypatch):
+    """Vertices with one centre in all tasks stay out of the rounds, and follow their centre afterwards."""
+    in_rounds, solve = [], components.star_forest
+    monkeypatch.setattr(components, "star_forest", lambda edges, *ends: in_rounds.append(edges.count()) or solve(edges, *ends))
+    # Tasks hold a hundred pairs each, and the last edge joins a pair of the first task to one of the last.
+    pairs = [(2 * i + 1, 2 * i) for i in range(400)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize([*pairs, (799, 1)], 4), "src long, dst long")
+    got = {r[0]: r[1] for r in connected_components(df).collect()}
+    assert got == brute_components([*pairs, (799, 1)])
+    assert len(in_rounds) == 1 and in_rounds[0] <= 2

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from recordweave.operators import resolve, selection
-from recordweave.plans import dedup, report_jobs, request_jobs, sample_jobs
+from recordweave.plans import dedup, dedup_jobs, report_jobs, request_jobs, sample_jobs
 from recordweave.plans.inputs import ContactTables
 
 
@@ -89,3 +89,25 @@ def test_a_list_of_many_rows(spark):
     text = ",".join(map(str, picked)) + ",abc, 7.5,-3,999999999,5 5"
     marked = selection.with_picked(rows, selection.bitmaps(selection.rows_in_text(spark, text)), "picked")
     assert {r[0] for r in marked.filter("picked").collect()} == picked and marked.count() == 300_000
+
+
+def test_new_leads_are_merged_without_moving_wide_rows(spark, tmp_path, monkeypatch):
+    """Neither job saves a whole cross run to find out which leads are new."""
+    # Contacts made up for the test.
+    master = [(1, "Ana", "Bel", "4155550100", "ana@test.example", None), (2, "Cy", "Dee", "4155550100", "cy@test.example", None)]
+    leads = [(11, 1, "Ana", "Bel", None, "ana@test.example"), (12, 2, "Eve", "Fox", None, "eve@test.example"),
+             (13, 2, "Eve", "Fox", None, "eve@test.example"), (14, 3, "Gus", "Hal", None, "eve@test.example")]
+    tables = {
+        "crm_master": spark.createDataFrame(master, "row_no long, first_name string, last_name string, phone string, email string, created_at timestamp")
+        .selectExpr("*", *[f"cast(null as string) as {c}" for c in ("website", "company", "job_title", "notes")]),
+        "lead_submissions": spark.createDataFrame(leads, "ingest_seq long, submission_id long, fname string, lname string, mobile_phone string, email_address string")
+        .selectExpr("*", "cast(null as string) as website_url", "cast(null as string) as organization", "timestamp'2025-01-01' as received_at"),
+        "area_code_list": spark.createDataFrame([("415",)], "code string"), "free_mail_domains": spark.createDataFrame([("free.example",)], "domain string")}
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(dedup_jobs.Run, "again", lambda *a: 1 / 0)
+    merged = report_jobs.append_new_leads_to_master(spark, str(tmp_path)).select("row_no", "email", "is_new").collect()
+    assert sorted(map(tuple, merged)) == [(1, "ana@test.example", False), (2, "cy@test.example", False), (3, "eve@test.example", True), (4, "eve@test.example", True)]
+    found = request_jobs.incremental_master_redup(spark, str(tmp_path)).select("row_no", "cluster_id", "is_duplicate", "is_new", "recomputed").collect()
+    assert sorted(map(tuple, found)) == [(1, "CLUST_00001", False, False, False), (2, "CLUST_00001", True, False, False),
+                                         (3, "CLUST_00002", False, True, True), (4, "CLUST_00002", True, True, True)]
